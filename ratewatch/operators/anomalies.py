@@ -97,6 +97,10 @@ def anomaly_hits(rt: DataFrame) -> DataFrame:
         "part",
         "B",
         "W",
+        "arrival_ts",
+        "centre_ts",
+        "mid_event",
+        "save_all",
     )
 
 
@@ -121,7 +125,8 @@ def kept_triggers(rt: DataFrame) -> DataFrame:
         .drop("c_island")
     )
     hits = hits.join(carry, [*K, "part"]).withColumn("island", F.coalesce("l_island", "island_off"))
-    cols = ["trigger_n", "centre_event", "direction", "centre_f", "baseline_f", "centre_n"]
+    cols = ["trigger_n", "centre_event", "direction", "centre_f", "baseline_f", "centre_n", "arrival_ts",
+            "centre_ts", "mid_event"]
     islands = hits.groupBy(*K, "island").agg(
         F.array_sort(F.collect_list(F.struct(*cols))).alias("hs"), F.first("W").alias("W"), F.first("B").alias("B")
     )

@@ -146,6 +146,14 @@ def rate_table(
                 F.col("n") > lag_len, _case(lag_len, {lg: F.lag("event", lg).over(w) for lg in lags})
             ),
             "centre_f": F.when(F.col("n") > lag_len, _case(lag_len, {lg: F.lag("win_f", lg).over(w) for lg in lags})),
+            "centre_ts": F.when(
+                F.col("n") > lag_len, _case(lag_len, {lg: F.lag("arrival_ts", lg).over(w) for lg in lags})
+            ),
+            "prev_event": F.lag("event", 1).over(w),
+            "prev_arduino_time": F.lag("arduino_time", 1).over(w),
+            "prev_live_ms": F.lag("live_ms", 1).over(w),
+            "mid_event": F.last(F.when(F.col("slot") == (F.col("B") / 2).cast("int"), F.col("event")), ignorenulls=True)
+            .over(w.rowsBetween(scan.UNBOUNDED, 0)),
         }
     )
     tested = (F.col("n") >= F.col("B") + F.col("W") - 1) & (F.col("T") != 0)

@@ -1,0 +1,213 @@
+"""Per-session stream state: the detection rules applied line by line.
+
+Structured Streaming has no row-ordered windows, so the stream keeps, per
+(site_id, session_id), the little it needs to continue where the last
+micro-batch stopped: the start gate, run and counters, the last B events with
+their rates, the baseline, the status and the last kept trigger. The rules are
+the batch job's (see :mod:`ratewatch.operators.ingest` and
+:mod:`ratewatch.operators.rates`); tests hold the two to the same results.
+
+State stays O(B) per session, whatever the length of the session.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import statistics
+from dataclasses import asdict, dataclass, field
+
+from ratewatch.functions.columns import BANNER, FINITE_NUMBER_PATTERN, INTEGER_PATTERN
+from ratewatch.params import STATUS_EXCEEDED, STATUS_NORMAL
+
+_INT = re.compile(INTEGER_PATTERN)
+_NUM = re.compile(FINITE_NUMBER_PATTERN)
+_KINDS = (_INT, _INT, _INT, _NUM, _INT, _NUM)
+
+
+def split_tokens(text: str) -> list[str]:
+    return text.split()
+
+
+def parse_fields(tokens: list[str]):
+    if len(tokens) < 6:
+        return None
+    head = tokens[:6]
+    if not all(k.match(t) for k, t in zip(_KINDS, head)):
+        return None
+    return int(head[0]), int(head[1]), int(head[2]), float(head[3]), int(head[4]), float(head[5])
+
+
+@dataclass
+class RunStats:
+    run_id: int
+    n_events: int = 0
+    n_blocks: int = 0
+    last_median_f: float | None = None
+    status: str = STATUS_NORMAL
+    first_arrival: int | None = None
+    last_arrival: int | None = None
+
+
+@dataclass
+class SessionState:
+    last_seq: int = 0
+    pos: int = 0
+    run_id: int = 0
+    gate: bool = False
+    started: bool = False
+    n: int = 0
+    ring: list = field(default_factory=list)
+    baseline: float | None = None
+    exceeded: bool = False
+    last_kept: int | None = None
+    last_landed: int | None = None
+    runs: list = field(default_factory=list)
+
+    def dumps(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def loads(cls, text: str) -> SessionState:
+        return cls(**json.loads(text))
+
+
+def _median(values: list[float]) -> float | None:
+    return statistics.median(values) if values else None
+
+
+class SessionMachine:
+    """Feeds one session's lines, in seq order, through the detection rules.
+
+    ``feed`` returns output records as dicts tagged by ``record_type``:
+    'event', 'rejected', 'late', 'block', 'hit', 'anomaly', 'snapshot'.
+    """
+
+    def __init__(self, key, params: dict, state: SessionState | None):
+        self.site_id, self.session_id = key
+        self.marker = params.get("marker") or None
+        self.header = 0 if self.marker else int(params.get("header_lines") or 0)
+        self.B = int(params["B"])
+        self.W = int(params["W"])
+        self.T = float(params["T"])
+        self.M = float(params["M"])
+        self.save_all = bool(params.get("save_all", True))
+        self.L = (self.B - 1) // 2
+        if state is None:
+            state = SessionState(gate=self.marker is None)
+            state.runs.append(asdict(RunStats(0)))
+        self.s = state
+
+    def _rec(self, kind: str, **values) -> dict:
+        return {"record_type": kind, "site_id": self.site_id, "session_id": self.session_id, **values}
+
+    def _run(self) -> dict:
+        return self.s.runs[-1]
+
+    def feed(self, seq: int, text: str, arrival_us: int | None, landed_us: int | None) -> list[dict]:
+        s = self.s
+        out: list[dict] = []
+        if landed_us is not None:
+            s.last_landed = landed_us if s.last_landed is None else max(s.last_landed, landed_us)
+        if seq <= s.last_seq:
+            return [self._rec("late", seq=seq, line=text)]
+        s.last_seq = seq
+        s.pos += 1
+        tokens = split_tokens(text)
+        if BANNER in text:
+            s.run_id += 1
+            s.n, s.started, s.ring, s.baseline, s.last_kept = 0, False, [], None, None
+            s.gate = self.marker is None or self.marker in text
+            s.runs.append(asdict(RunStats(s.run_id, status=STATUS_EXCEEDED if s.exceeded else STATUS_NORMAL)))
+            return out
+        if not s.started:
+            if not s.gate:
+                if self.marker in text:
+                    s.gate = True
+                return out
+            if s.pos <= self.header or len(tokens) < 6:
+                return out
+            s.started = True
+        if not tokens:
+            return out
+        fields = parse_fields(tokens)
+        if fields is None:
+            reason = "short" if len(tokens) < 6 else "bad_value"
+            return [self._rec("rejected", seq=seq, run_id=s.run_id, line=text.rstrip(), reason=reason)]
+        return self._event(seq, fields, arrival_us)
+
+    def _event(self, seq, fields, arrival_us) -> list[dict]:
+        s, B, W = self.s, self.B, self.W
+        event, arduino_time, adc, sipm, dead_time, temp = fields
+        s.n += 1
+        n = s.n
+        row = {
+            "n": n, "seq": seq, "arrival_us": arrival_us, "event": event, "arduino_time": arduino_time, "adc": adc,
+            "sipm": sipm, "dead_time": dead_time, "temp": temp, "live_ms": arduino_time - dead_time,
+            "win_f": None, "median_f": None,
+        }
+        s.ring.append(row)
+        if len(s.ring) > B:
+            s.ring.pop(0)
+        if n >= W:
+            window = sorted(s.ring[-W:], key=lambda r: (r["arduino_time"], r["n"]))
+            span = window[-1]["live_ms"] - window[0]["live_ms"]
+            row["win_f"] = None if span == 0 else W / (span / 1000.0)
+        run = self._run()
+        run["n_events"] = n
+        if arrival_us is not None:
+            run["first_arrival"] = arrival_us if run["first_arrival"] is None else min(run["first_arrival"], arrival_us)
+            run["last_arrival"] = arrival_us if run["last_arrival"] is None else max(run["last_arrival"], arrival_us)
+        out = [self._rec("event", run_id=s.run_id, **{k: v for k, v in row.items() if k != "median_f"})]
+
+        # Delayed centre test against the baseline of the previous block.
+        if self.T != 0 and n >= B + W - 1 and n > self.L:
+            centre = s.ring[-1 - self.L]
+            c, b = centre["win_f"], s.baseline
+            direction = None
+            if c is not None and b is not None:
+                if c > b * self.T:
+                    direction = "HIGH"
+                elif c < b / self.T:
+                    direction = "LOW"
+            if direction is not None:
+                hit = dict(run_id=s.run_id, trigger_n=n, centre_event=centre["event"], direction=direction,
+                           centre_f=c, baseline_f=b)
+                out.append(self._rec("hit", **hit))
+                if s.last_kept is None or n >= s.last_kept + W:
+                    s.last_kept = n
+                    out.append(self._rec("anomaly", **hit))
+                    for r in s.ring:
+                        snap = {k: v for k, v in r.items()}
+                        if r["n"] == n:
+                            snap["median_f"] = None
+                        out.append(self._rec("snapshot", run_id=s.run_id, trigger_n=n, slot=(r["n"] - 1) % B, **snap))
+
+        # Block end: exact median of the block's rates, rates of n < W as 0.0.
+        if n % B == 0:
+            values = [0.0 if r["n"] < W else r["win_f"] for r in s.ring]
+            median = _median([v for v in values if v is not None])
+            if median is None:
+                return out
+            exceeded = median > self.M
+            s.exceeded = s.exceeded or exceeded
+            status = STATUS_EXCEEDED if s.exceeded else STATUS_NORMAL
+            if median <= self.M:
+                row["median_f"] = median
+            s.baseline = median
+            run.update(n_blocks=run["n_blocks"] + 1, last_median_f=median, status=status)
+            block = n // B - 1
+            out.append(self._rec("block", run_id=s.run_id, block=block, median_f=median, exceeded=exceeded,
+                                 status=status))
+            if self.save_all:
+                for r in s.ring:
+                    out.append(self._rec("block_row", run_id=s.run_id, block=block, slot=(r["n"] - 1) % B, **r))
+        return out
+
+    def summaries(self) -> list[dict]:
+        """Final run summaries of the session (runs with at least one event)."""
+        out = []
+        for run in self.s.runs:
+            if run["n_events"] > 0:
+                out.append(self._rec("run_summary", **run))
+        return out
