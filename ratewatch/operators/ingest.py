@@ -223,8 +223,9 @@ def line_states(
     n = F.when(F.col("l_lb").isNotNull(), F.col("l_ev") - F.col("l_lb.e")).otherwise(F.col("nin") + F.col("l_ev"))
     df = df.withColumn("n", F.when(is_event, n.cast("bigint")))
     df = df.withColumn("live_ms", live_time(F.col("arduino_time"), F.col("dead_time")))
-    df = df.drop("l_ev", "l_lb", "c_ev", "c_lb", "ec_incl", "lbc", "nin", "started", "exit_seen", "last_banner")
-    return scan.materialize(df)
+    # Not materialized: its readers (the rate pass, reject and line reports) are
+    # few, and the rate table itself is checkpointed.
+    return df.drop("l_ev", "l_lb", "c_ev", "c_lb", "ec_incl", "lbc", "nin", "started", "exit_seen", "last_banner")
 
 
 @dataclass(frozen=True)

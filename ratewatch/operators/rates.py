@@ -139,16 +139,16 @@ def rate_table(
     df = df.withColumn("baseline_f", F.last("block_median", ignorenulls=True).over(w.rowsBetween(scan.UNBOUNDED, -1)))
 
     lag_len = ((F.col("B") - 1) / 2).cast("int")
+    centre_point = F.struct(F.col("event"), F.col("win_f"), F.col("arrival_ts"))
+    df = df.withColumn(
+        "_centre", F.when(F.col("n") > lag_len, _case(lag_len, {lg: F.lag(centre_point, lg).over(w) for lg in lags}))
+    )
     df = df.withColumns(
         {
             "centre_n": F.when(F.col("n") > lag_len, F.col("n") - lag_len),
-            "centre_event": F.when(
-                F.col("n") > lag_len, _case(lag_len, {lg: F.lag("event", lg).over(w) for lg in lags})
-            ),
-            "centre_f": F.when(F.col("n") > lag_len, _case(lag_len, {lg: F.lag("win_f", lg).over(w) for lg in lags})),
-            "centre_ts": F.when(
-                F.col("n") > lag_len, _case(lag_len, {lg: F.lag("arrival_ts", lg).over(w) for lg in lags})
-            ),
+            "centre_event": F.col("_centre.event"),
+            "centre_f": F.col("_centre.win_f"),
+            "centre_ts": F.col("_centre.arrival_ts"),
             "prev_event": F.lag("event", 1).over(w),
             "prev_arduino_time": F.lag("arduino_time", 1).over(w),
             "prev_live_ms": F.lag("live_ms", 1).over(w),
@@ -168,7 +168,7 @@ def rate_table(
         "island_start",
         F.col("direction").isNotNull() & (F.coalesce(_case(F.col("W"), recent), F.lit(0)) == 0),
     )
-    return df.where(~F.col("ctx")).drop("ctx")
+    return df.where(~F.col("ctx")).drop("ctx", "_centre")
 
 
 def rates(events: DataFrame, pairs: Iterable[tuple[int, int]], chunk_events: int = DEFAULT_CHUNK_EVENTS,
