@@ -145,3 +145,33 @@ def test_export_reads_back(spark):
     assert got == blocks
     meta = archive.file_metadata(spark, back_dir).collect()
     assert {(r.B, r.W, r.T, r.old_format) for r in meta} == {(30, 10, 2.0, False)}
+
+
+def test_text_lines_are_numbered_across_splits(spark):
+    from ratewatch.sources.files import read_text_lines
+
+    root = tempfile.mkdtemp(prefix="ratewatch-text-")
+    os.makedirs(os.path.join(root, "north", "240101_000000"))
+    path = os.path.join(root, "north", "240101_000000", "lines.txt")
+    with open(path, "w") as f:
+        for i in range(1, 5001):
+            f.write(f"{i} {i * 100} 300 30.5 {i * 10} 20.5\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = read_text_lines(spark, os.path.join(root, "*", "*", "*.txt")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5000
+    assert all(int(r.line.decode().split()[0]) == r.seq for r in rows)
+    assert {(r.site_id, r.session_id) for r in rows} == {("north", "240101_000000")}
+
+
+def test_buffer_file_folders(spark):
+    from ratewatch.sources.files import read_buffer_files
+
+    folder = write_folder(lines_for("north", "240101_000000", BURST_AND_LULL),
+                          [session_row("north", "240101_000000", 30, 10, 2.0, M=15.0)])
+    root = tempfile.mkdtemp(prefix="ratewatch-export2-")
+    sinks.export_buffer_csv(spark, folder, root=root).collect()
+    assert read_buffer_files(spark, root, "anomaly").count() == 2
+    assert read_buffer_files(spark, root).count() == 6
