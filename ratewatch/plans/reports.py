@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewatch.functions.columns import buffer_file_name, seconds_between, session_name, truncate_ms
+from ratewatch.functions.columns import buffer_file_name, plain_number, seconds_between, session_name, truncate_ms
 from ratewatch.operators import scan
 from ratewatch.params import STATUS_EXCEEDED, STATUS_NORMAL
 from ratewatch.plans.detection import Detection
@@ -395,12 +395,12 @@ def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rejected = d.ingested.rejected.select(*S, "seq", F.lit("rejected").alias("activity"), F.col("reason").alias("value"))
     closing = rt.where(F.col("block_median").isNotNull())
-    median = closing.select(*S, "seq", F.lit("median").alias("activity"), F.col("block_median").cast("string").alias("value"))
+    median = closing.select(*S, "seq", F.lit("median").alias("activity"), plain_number(F.col("block_median"), True).alias("value"))
     exceeded = closing.where(F.col("block_median") > F.col("M")).select(
-        *S, "seq", F.lit("exceeded").alias("activity"), F.col("block_median").cast("string").alias("value")
+        *S, "seq", F.lit("exceeded").alias("activity"), plain_number(F.col("block_median"), True).alias("value")
     )
     hits = rt.where(F.col("direction").isNotNull()).select(
-        *S, "seq", F.col("direction").alias("activity"), F.col("centre_f").cast("string").alias("value")
+        *S, "seq", F.col("direction").alias("activity"), plain_number(F.col("centre_f"), True).alias("value")
     )
     out = start
     for part in (reboot, rejected, median, exceeded, hits):
