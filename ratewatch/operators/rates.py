@@ -91,12 +91,18 @@ def rate_table(
     df = with_context(events, chunk_events).repartition(*K, "part")
     w = Window.partitionBy(*K, "part").orderBy("n")
 
+    # The W events ending at n are the row and its W-1 lags; their smallest and
+    # largest (device time, n) are the window's ends. Lags are O(1) per row and
+    # shared by every window size.
     point = F.struct(F.col("arduino_time"), F.col("n"), F.col("live_ms"))
+    df = df.withColumn("_p0", point)
+    df = df.withColumns({f"_p{k}": F.lag("_p0", k).over(w) for k in range(1, max(windows))})
     lo, hi, nn, lo_h, hi_h = {}, {}, {}, {}, {}
     for size in windows:
         frame = w.rowsBetween(-(size - 1), 0)
-        lo[size] = F.min(point).over(frame)
-        hi[size] = F.max(point).over(frame)
+        ends = [F.col(f"_p{k}") for k in range(size)]
+        lo[size] = F.least(*ends) if size > 1 else ends[0]
+        hi[size] = F.greatest(*ends) if size > 1 else ends[0]
         if host_clock:
             nn[size] = F.count("arrival_ts").over(frame)
             lo_h[size] = F.min(F.unix_micros("arrival_ts")).over(frame)
@@ -118,7 +124,7 @@ def rate_table(
             "host_win_f",
             F.when(ok & (F.col("host_span_ms") != 0), F.col("W") / (F.col("host_span_ms") / F.lit(1000.0))),
         )
-    df = df.drop("_lo", "_hi")
+    df = df.drop("_lo", "_hi", *[f"_p{k}" for k in range(max(windows))])
 
     df = df.withColumns(
         {
