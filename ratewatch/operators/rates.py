@@ -5,13 +5,13 @@ can be long, so it is cut into chunks of whole blocks; each chunk also receives
 the last ``2B + W - 1`` events of the chunk before it as read-only context,
 which is everything any rule here looks back at:
 
-* rate (R2): the ``W`` events ending at ``n``, ordered by device time then
+* rate: the ``W`` events ending at ``n``, ordered by device time then
   ``n``; ``win_f = W / (span_ms / 1000)``, NULL for ``n < W`` or a zero span;
-* block median (R4): exact median of a complete block's rates, with the rates
+* block median: exact median of a complete block's rates, with the rates
   of events ``n < W`` counted as 0.0 and NULL rates left out;
-* baseline (R6): the median of the previous complete block of the run;
-* centre (R7): the rate of event ``n - L``, ``L = (B - 1) div 2``;
-* hit (R8, R9): from ``n >= B + W - 1`` when ``T != 0``, HIGH if
+* baseline: the median of the previous complete block of the run;
+* centre: the rate of event ``n - L``, ``L = (B - 1) div 2``;
+* hit: from ``n >= B + W - 1`` when ``T != 0``, HIGH if
   ``centre > baseline * T``, else LOW if ``centre < baseline / T``;
 * island start: a hit with no hit among the ``W - 1`` events before it; the
   cooldown never looks across islands.

@@ -302,7 +302,7 @@ def amplitude_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# The expected result as DuckDB SQL over the landed tables, used by the tests.
 LIST_ARCHIVE_SESSIONS_SQL = """
 WITH f AS (
   SELECT path, length,

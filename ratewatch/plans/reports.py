@@ -448,7 +448,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_table(Detection(spark, data_dir)).select(*K, "kind", "last_n", "save_no", "file_name")
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by the tests.
+# The expected result as DuckDB SQL over the landed tables, used by the tests.
 REDELIVERED_LINES_SQL = """
 SELECT site_id, session_id, seq, count(*) AS copies, min(landed_ts) AS first_landed,
        max(landed_ts) AS last_landed, count(DISTINCT (line, arrival_ts)) = 1 AS same_line
@@ -471,3 +471,30 @@ SELECT site_id, session_id, seq, landed_ts, max_seq_before,
 FROM ranked
 WHERE max_seq_before > seq
 """
+
+
+def temperature_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, the Pearson correlation of hourly event rate with hourly mean
+    detector temperature, over hours with a rate (at least three).
+
+    Muon rates follow atmospheric conditions; a strong correlation with the
+    detector's own temperature points at a temperature-sensitive threshold or
+    photomultiplier gain rather than at the sky.
+    """
+    d = Detection(spark, data_dir)
+    temps = (
+        d.rate_table.where(F.col("arrival_ts").isNotNull())
+        .groupBy("site_id", F.date_trunc("hour", "arrival_ts").alias("hour"))
+        .agg(F.avg("temp").alias("mean_temp"))
+    )
+    hourly = hourly_rates(d).where(F.col("rate_hz").isNotNull()).join(temps, ["site_id", "hour"])
+    agg = hourly.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.corr("rate_hz", "mean_temp").alias("corr"),
+        F.stddev_pop("rate_hz").alias("s_rate"),
+        F.stddev_pop("mean_temp").alias("s_temp"),
+        F.min("mean_temp").alias("min_temp"),
+        F.max("mean_temp").alias("max_temp"),
+    )
+    corr = F.when((F.col("s_rate") > 0) & (F.col("s_temp") > 0) & ~F.isnan("corr"), F.col("corr"))
+    return agg.where(F.col("n_hours") >= 3).select("site_id", "n_hours", corr.alias("corr"), "min_temp", "max_temp")
