@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,4 +47,4 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
         local = base[5:] if base.startswith("file:") else base
         os.makedirs(local, exist_ok=True)
         return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    return f"{base}/{name}-{os.getpid()}-{tempfile.mktemp(prefix='', dir='').strip('/')}"
+    return f"{base}/{name}-{uuid.uuid4().hex}"

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
 from ratewatch.config import checkpoint_dir
 

@@ -20,10 +20,6 @@ S = ["site_id", "session_id"]
 K = ["site_id", "session_id", "run_id"]
 
 
-def _flag(c):
-    return F.when(c, F.lit(1)).otherwise(F.lit(0))
-
-
 def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten events of every run, as reported at start-up."""
     ev = Detection(spark, data_dir).events
