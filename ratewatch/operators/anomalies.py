@@ -152,3 +152,13 @@ def anomaly_snapshots(rt: DataFrame, kept: DataFrame | None = None) -> DataFrame
     ann = annotated_events(rt)
     snap = rows.join(ann, [*K, "n"])
     return snap.withColumn("median_f", F.when(F.col("n") != F.col("trigger_n"), F.col("median_f")))
+
+
+def order_snapshot(snapshots: DataFrame, order: str = "slot") -> DataFrame:
+    """Number each snapshot's rows: 'slot' is the stored ring order, 'n' and
+    'event' restore arrival order and detector order."""
+    if order not in ("slot", "n", "event"):
+        raise ValueError("order must be 'slot', 'n' or 'event'")
+    keys = [order, "n"] if order != "n" else ["n"]
+    w = Window.partitionBy(*K, "trigger_n").orderBy(*keys)
+    return snapshots.withColumn("row_no", F.row_number().over(w))

@@ -58,3 +58,19 @@ def test_threshold_zero_gives_no_hits(spark):
     folder = write_folder(lines_for("north", "s", BURST_AND_LULL), [session_row("north", "s", 25, 5, 0.0)])
     assert detection.anomaly_hits(spark, folder).count() == 0
     assert detection.block_medians(spark, folder).count() == 5
+
+
+def test_snapshot_orders_and_partial_blocks(spark):
+    from ratewatch.plans import sinks
+
+    folder = write_folder(lines_for("north", "s", BURST_AND_LULL), [session_row("north", "s", 25, 5, 2.0, M=15.0)])
+    d = Detection(spark, folder)
+    snaps = anomalies.anomaly_snapshots(d.rate_table, d.kept)
+    ring = anomalies.order_snapshot(snaps, "slot").where("trigger_n = 81").orderBy("row_no").collect()
+    assert [r.slot for r in ring] == list(range(25))
+    assert [r.n for r in ring][:5] == [76, 77, 78, 79, 80]
+    chrono = anomalies.order_snapshot(snaps, "n").where("trigger_n = 81").orderBy("row_no").collect()
+    assert [r.n for r in chrono] == list(range(57, 82))
+    full = sinks.archive_blocks(spark, folder, target=folder + "/blocks").count()
+    partial = sinks.archive_blocks(spark, folder, target=folder + "/blocks_partial", include_partial=True).count()
+    assert (full, partial) == (125, 135)
