@@ -104,13 +104,21 @@ def anomaly_hits(rt: DataFrame) -> DataFrame:
     )
 
 
-def kept_triggers(rt: DataFrame) -> DataFrame:
-    """Hits thinned by the cooldown: keep the first, then the first at least W later.
+# Events of an island folded in one row. Islands are short in practice (the
+# baseline adapts within two blocks); what lies beyond the first segment of a
+# longer island, such as a detector whose rate flips for a whole run, is
+# resolved by pointer doubling over its hits.
+FOLD_EVENTS = 4096
 
-    Hits are cut into islands where the gap to the previous hit is at least W;
-    the first hit of an island is always kept, so each island is folded on its
-    own. An island that continues from an earlier chunk of the run takes its
-    start from a small per-chunk carry.
+HIT_FIELDS = ["trigger_n", "centre_event", "direction", "centre_f", "baseline_f", "centre_n", "arrival_ts",
+              "centre_ts", "mid_event"]
+
+
+def hit_islands(rt: DataFrame) -> DataFrame:
+    """Hits with ``island``: the trigger of the first hit of their island.
+
+    An island that continues from an earlier chunk of the run takes its start
+    from a small per-chunk carry.
     """
     hits = anomaly_hits(rt)
     w = Window.partitionBy(*K, "part").orderBy("trigger_n")
@@ -125,14 +133,89 @@ def kept_triggers(rt: DataFrame) -> DataFrame:
         .drop("c_island")
     )
     hits = hits.join(carry, [*K, "part"]).withColumn("island", F.coalesce("l_island", "island_off"))
-    cols = ["trigger_n", "centre_event", "direction", "centre_f", "baseline_f", "centre_n", "arrival_ts",
-            "centre_ts", "mid_event"]
-    islands = hits.groupBy(*K, "island").agg(
-        F.array_sort(F.collect_list(F.struct(*cols))).alias("hs"), F.first("W").alias("W"), F.first("B").alias("B")
+    return hits.drop("l_island", "island_off")
+
+
+def kept_triggers(rt: DataFrame, fold_events: int = FOLD_EVENTS) -> DataFrame:
+    """Hits thinned by the cooldown: keep the first, then the first at least W later.
+
+    Hits are cut into islands where the gap to the previous hit is at least W;
+    the first hit of an island is always kept, so islands are independent. The
+    first ``fold_events`` events of each island are folded in one row. Hits
+    beyond that (only in long islands) continue from the last hit kept by the
+    fold: each such hit points to the first hit at least W later, and the kept
+    ones are the path from the first hit after the fold, found by pointer
+    doubling in O(log length) joins keyed by unique hits.
+    """
+    hits = hit_islands(rt).withColumn(
+        "seg", F.floor((F.col("trigger_n") - F.col("island")) / F.lit(int(fold_events))).cast("bigint")
+    )
+    islands = (
+        hits.where(F.col("seg") == 0)
+        .groupBy(*K, "island")
+        .agg(F.array_sort(F.collect_list(F.struct(*HIT_FIELDS))).alias("hs"), F.first("W").alias("W"),
+             F.first("B").alias("B"))
+        .withColumn("kept", F.expr(_FOLD))
     )
-    islands = islands.withColumn("kept", F.expr(_FOLD))
     kept = islands.select(*K, "B", "W", F.explode(F.expr("filter(hs, h -> array_contains(kept, h.trigger_n))")).alias("h"))
-    return kept.select(*K, "h.*", "B", "W")
+    kept = kept.select(*K, "h.*", "B", "W")
+
+    rest = hits.where(F.col("seg") > 0)
+    bound = (
+        rest.groupBy(*K, "island")
+        .agg(((F.max("trigger_n") - F.min("trigger_n")) / F.first("W")).cast("bigint").alias("span"))
+        .agg(F.max("span"))
+        .first()[0]
+    )
+    if bound is None:
+        return kept
+    last = islands.select(*K, "island", "W", F.element_at("kept", -1).alias("from_n"))
+    roots = _first_at_least_w_later(last, rest)
+    pointers = _first_at_least_w_later(rest.select(*K, "island", "W", F.col("trigger_n").alias("from_n")), rest)
+    path = _follow(roots.select(*K, F.col("to_n").alias("trigger_n")), pointers, max(1, int(bound).bit_length()))
+    later = rest.join(path, [*K, "trigger_n"], "left_semi")
+    return kept.unionByName(later.select(*kept.columns))
+
+
+def _first_at_least_w_later(src: DataFrame, cands: DataFrame) -> DataFrame:
+    """For each ``from_n`` of ``src``, the first hit of ``cands`` in its island at ``from_n + W`` or later.
+
+    Hits of an island are less than W apart, so that hit lies in ``[p, p + W)``
+    with ``p = from_n + W``: the candidates are the hits of two buckets of W
+    events, at most 2W per probe.
+    """
+    p = F.col("from_n") + F.col("W")
+    probes = src.withColumn("p", p).withColumn(
+        "bucket", F.explode(F.array(F.floor(F.col("p") / F.col("W")), F.floor(F.col("p") / F.col("W")) + 1))
+    )
+    targets = cands.select(*K, "island", F.col("trigger_n").alias("to_n"),
+                           F.floor(F.col("trigger_n") / F.col("W")).alias("bucket"))
+    return (
+        probes.join(targets, [*K, "island", "bucket"])
+        .where(F.col("to_n") >= F.col("p"))
+        .groupBy(*K, "from_n")
+        .agg(F.min("to_n").alias("to_n"))
+    )
+
+
+def _follow(starts: DataFrame, pointers: DataFrame, levels: int) -> DataFrame:
+    """Every hit reached from ``starts`` in fewer than ``2**levels`` pointer steps.
+
+    ``jumps[k]`` maps a hit to the hit ``2**k`` steps later. Going down from
+    the longest jump, each level adds the hits reached from every hit found so
+    far, so the result holds the steps 0 .. 2**levels - 1 of each path. Paths
+    of different islands never meet, so no row is found twice.
+    """
+    jumps = [scan.materialize(pointers)]
+    for _ in range(1, levels):
+        j = jumps[-1]
+        twice = j.join(j.select(*K, F.col("from_n").alias("to_n"), F.col("to_n").alias("to2")), [*K, "to_n"])
+        jumps.append(scan.materialize(twice.select(*K, "from_n", F.col("to2").alias("to_n"))))
+    found = scan.materialize(starts)
+    for j in reversed(jumps):
+        step = found.join(j.withColumnRenamed("from_n", "trigger_n"), [*K, "trigger_n"])
+        found = scan.materialize(found.unionByName(step.select(*K, F.col("to_n").alias("trigger_n"))))
+    return found
 
 
 def detect_anomalies(rt: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ class Detection:
     chunk_events: int = rates.DEFAULT_CHUNK_EVENTS
     stop_at_exit: bool = False
     host_clock: bool = False
+    fold_events: int = anomalies.FOLD_EVENTS
     _cache: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -61,7 +62,7 @@ class Detection:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return anomalies.kept_triggers(self.rate_table)
+        return anomalies.kept_triggers(self.rate_table, self.fold_events)
 
     def blocks(self) -> DataFrame:
         return anomalies.block_medians(self.rate_table)
