@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,11 +119,10 @@ def line_states(
             "l_marker": F.max(F.when(F.col("marker_hit"), F.col("seq"))).over(exc),
         }
     )
-    # The parsed lines are read twice (chunk summary and the join back). Kept
-    # until the pass-2 checkpoint is written, so that the landed lines are
-    # scanned and shuffled once; a lost block is recomputed from its lineage.
-    parsed = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df = parsed
+    # Each pass is read twice (chunk summary and the join back), so it is
+    # written once as a table bucketed like the chunks: the landed lines are
+    # scanned and shuffled once, and no later pass shuffles them again.
+    df = scan.bucketed(df, [*S, "chunk"])
     co = scan.chunk_order(S, "chunk")
     df = scan.add_carry(
         df,
@@ -171,8 +169,7 @@ def line_states(
     # Pass 2: the latest start candidate up to the line; a run has started at a
     # line when its latest candidate lies after the run's banner.
     df = df.withColumn("l_cand", F.max(F.when(F.col("cand"), F.col("seq"))).over(inc))
-    df = scan.materialize(df)
-    parsed.unpersist(blocking=False)
+    df = scan.bucketed(df, [*S, "chunk"])
     df = scan.add_carry(
         df,
         S,

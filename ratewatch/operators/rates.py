@@ -179,5 +179,6 @@ def rate_table(
 
 def rates(events: DataFrame, pairs: Iterable[tuple[int, int]], chunk_events: int = DEFAULT_CHUNK_EVENTS,
           host_clock: bool = False) -> DataFrame:
-    """The rate table, materialized: several results read it."""
-    return scan.materialize(rate_table(events, pairs, chunk_events, host_clock))
+    """The rate table, written once: several results read it. Bucketed by run
+    chunk, so the island carries of the cooldown read it without a shuffle."""
+    return scan.bucketed(rate_table(events, pairs, chunk_events, host_clock), [*K, "part"])

@@ -8,19 +8,26 @@ the (small) chunk table, and joins the carries back. The join keys equal the
 partitioning keys, so the large side is never shuffled again; only the chunk
 table moves.
 
-Each pass ends in a reliable ``checkpoint()``, so that the two readers of a
-pass (its chunk summary and the join back) do not recompute everything before
-it. A checkpointed frame keeps its partitioning.
+A pass whose output is read twice (its chunk summary and the join back) is
+written once with :func:`bucketed`: a table bucketed by the partitioning keys
+cuts the lineage like a checkpoint and, unlike a checkpoint under adaptive
+execution, keeps its hash partitioning known to the planner. Windows,
+aggregates and joins on those keys then read it without a shuffle; only the
+small chunk table moves.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 
-from ratewatch.config import checkpoint_dir
+from ratewatch.config import checkpoint_dir, fresh_work_path, work_path
+
+# Database of the bucketed work tables; its location is the shared work folder.
+WORK_DATABASE = "ratewatch_work"
 
 UNBOUNDED = Window.unboundedPreceding
 CURRENT = Window.currentRow
@@ -55,6 +62,24 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist(blocking=False)
 
 
+def bucketed(df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table bucketed by ``keys`` and read it back.
+
+    The table lives in a fresh folder under the shared work folder
+    (``spark.checkpoint.dir``) and is registered in :data:`WORK_DATABASE`, since
+    bucketing is table metadata. ``buckets`` defaults to
+    ``spark.sql.shuffle.partitions``, so a frame already hash-partitioned by
+    ``keys`` writes one file per bucket.
+    """
+    spark = df.sparkSession
+    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = fresh_work_path(spark, "stage")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{work_path(spark, 'catalog')}'")
+    name = f"{WORK_DATABASE}.stage_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(n, *keys).option("path", f"{folder}/table").saveAsTable(name)
+    return spark.table(name)
+
+
 def add_carry(
     df: DataFrame,
     keys: Sequence[str],

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from ratewatch.operators import anomalies
 from ratewatch.plans import detection, reports
 
 
@@ -36,19 +37,36 @@ def test_windows_are_chunked(spark, data_root):
             }
 
 
-def test_carry_join_keeps_large_side_in_place(spark, data_root):
+def _exchange_sources(plan):
+    """For each exchange, the first aggregate or scan down its first-child chain."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange" not in line or "BroadcastExchange" in line or "ReusedExchange" in line:
+            continue
+        for below in lines[i + 1:]:
+            if "Aggregate" in below:
+                found.append("aggregate")
+                break
+            if "Scan" in below:
+                found.append(below.strip())
+                break
+    return found
+
+
+def test_carry_joins_never_shuffle_the_large_side(spark, data_root):
+    """With adaptive execution on and broadcasts off (so every join plans its
+    shuffles), the only exchanges in ingest and in the cooldown's island carry
+    move chunk summaries: the bucketed line and rate tables stay in place."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         d = detection.Detection(spark, os.path.join(data_root, "sf0.001"))
-        plan = _plan(d.events)
-        # The checkpointed line table is read without an exchange above it:
-        # every exchange in the plan sits on a chunk summary.
-        scans = [m.start() for m in re.finditer(r"Scan ExistingRDD", plan)]
-        assert scans
-        for line in plan.splitlines():
-            if "Exchange hashpartitioning" in line:
-                assert "seq" not in line.split("Exchange")[1].split(")")[0]
+        lines_plan = _plan(d.ingested.lines)
+        assert "Bucketed: true" in lines_plan
+        sources = _exchange_sources(lines_plan)
+        assert sources and set(sources) == {"aggregate"}, sources
+        islands_plan = _plan(anomalies.hit_islands(d.rate_table))
+        assert "Bucketed: true" in islands_plan
+        assert set(_exchange_sources(islands_plan)) <= {"aggregate"}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.enabled")
