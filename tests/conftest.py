@@ -20,6 +20,7 @@ def spark():
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.executorEnv.PYTHONWARNINGS", "ignore::FutureWarning")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ratewatch-test-ckpt-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="ratewatch-warehouse-"))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
