@@ -89,7 +89,17 @@ def rate_table(
     lags = sorted({(b - 1) // 2 for b, _ in pairs})
 
     df = with_context(events, chunk_events).repartition(*K, "part")
-    w = Window.partitionBy(*K, "part").orderBy("n")
+    df = df.withColumns(
+        {
+            "block": F.floor((F.col("n") - 1) / F.col("B")).cast("bigint"),
+            "slot": F.pmod(F.col("n") - 1, F.col("B")).cast("int"),
+        }
+    )
+    # Every window below orders by (block, n), which is n order since blocks
+    # are consecutive runs of n; the block window partitions by block and
+    # orders by n. Both need the rows sorted by (run, part, block, n), so the
+    # whole pass shares one sort.
+    w = Window.partitionBy(*K, "part").orderBy("block", "n")
 
     # The W events ending at n are the row and its W-1 lags; their smallest and
     # largest (device time, n) are the window's ends. Lags are O(1) per row and
@@ -126,13 +136,7 @@ def rate_table(
         )
     df = df.drop("_lo", "_hi", *[f"_p{k}" for k in range(max(windows))])
 
-    df = df.withColumns(
-        {
-            "block": F.floor((F.col("n") - 1) / F.col("B")).cast("bigint"),
-            "slot": F.pmod(F.col("n") - 1, F.col("B")).cast("int"),
-        }
-    )
-    wb = Window.partitionBy(*K, "part", "block")
+    wb = Window.partitionBy(*K, "part", "block").orderBy("n").rowsBetween(scan.UNBOUNDED, Window.unboundedFollowing)
     padded = F.when(F.col("n") < F.col("W"), F.lit(0.0)).otherwise(F.col("win_f"))
     df = df.withColumns(
         {
