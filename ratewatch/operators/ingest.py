@@ -228,7 +228,7 @@ def line_states(
     df = df.withColumn("n", F.when(is_event, n.cast("bigint")))
     df = df.withColumn("live_ms", live_time(F.col("arduino_time"), F.col("dead_time")))
     # Not materialized: its readers (the rate pass, reject and line reports) are
-    # few, and the rate table itself is checkpointed.
+    # few, and the rate table itself is written once.
     return df.drop("l_ev", "l_lb", "c_ev", "c_lb", "ec_incl", "lbc", "nin", "started", "exit_seen", "last_banner")
 
 
