@@ -254,13 +254,15 @@ def verify_archived_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("median_f").alias("stored_median_f"),
     )
     pairs = sorted({(int(r.B), int(r.W)) for r in ev.select("B", "W").distinct().collect()} | {(DEFAULTS.buff_size, DEFAULTS.window_size)})
-    rt = scan.materialize(rates.rate_table(ev, pairs, host_clock=True))
+    rt = rates.rates(ev, pairs, host_clock=True)
     results = None
     for clock, rate_col in (("live", "win_f"), ("host", "host_win_f")):
         r = rt.withColumn("rate", F.col(rate_col))
         if clock == "host":
             r = r.drop("block_median").withColumn("block_median", F.lit(None).cast("double"))
-            wb = Window.partitionBy("site_id", "session_id", "run_id", "block")
+            # Chunks hold whole blocks, so (run, part, block) is a block and the
+            # window reads the rate table in its bucketed layout.
+            wb = Window.partitionBy("site_id", "session_id", "run_id", "part", "block")
             padded = F.when(F.col("n") < F.col("W"), F.lit(0.0)).otherwise(F.col("rate"))
             r = r.withColumn(
                 "block_median",

@@ -92,3 +92,16 @@ def test_health_and_tail(spark, events):
         dead = int(g["dead_time"].iloc[-1] - g["dead_time"].iloc[0])
         assert (shares[key].device_ms, shares[key].dead_ms) == (device, dead)
         assert _close(shares[key].share, dead / device if device else None)
+
+
+def test_archived_live_rates_recompute_exactly(spark, data_root):
+    """Rates and medians recomputed from the archived 'all' files on the live
+    clock equal the stored ones, row for row."""
+    from ratewatch.plans import archive
+
+    rows = archive.verify_archived_rates(spark, os.path.join(data_root, "sf0.01")).where("clock = 'live'").collect()
+    assert rows
+    assert sum(r.n_rates for r in rows) > 0 and sum(r.n_medians for r in rows) > 0
+    for r in rows:
+        assert r.n_rate_match == r.n_rates
+        assert r.n_median_match == r.n_medians
