@@ -207,21 +207,67 @@ def overview_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("site_id", "kind", "s.panel", "s.series", "path", "row_no", "time", "s.value")
 
 
-def run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+# Most archived files per chunk of the ordered file scan (a power of two).
+RECOVERY_CHUNK_FILES = 1 << 20
+
+
+def run_recovery(spark: SparkSession, data_dir: str, chunk_files: int = RECOVERY_CHUNK_FILES) -> DataFrame:
     """'all' rows with recovered runs: a run restarts where a file's first device time
-    is below the previous file's last."""
+    is below the previous file's last.
+
+    Files are numbered in one global sort by (session, path), which range-splits
+    even a very large session over many tasks; the numbers are frozen by a
+    checkpoint and cut into chunks of consecutive files. Previous-file lookups,
+    run numbers and row offsets are then prefix values per chunk with carries
+    from the session's earlier chunks (see :mod:`ratewatch.operators.scan`).
+    """
+    shift = max(int(chunk_files), 1).bit_length() - 1
     ev = archive_events(spark, data_dir).where(F.col("kind") == "all")
     files = ev.groupBy("site_id", "session_id", "path").agg(
         F.min_by("arduino_time", F.col("row_no")).alias("first_t"),
         F.max_by("arduino_time", F.col("row_no")).alias("last_t"),
         F.count(F.lit(1)).alias("rows"),
     )
-    w = Window.partitionBy("site_id", "session_id").orderBy("path")
-    files = files.withColumn("new_run", F.coalesce(F.col("first_t") < F.lag("last_t").over(w), F.lit(False)))
-    files = files.withColumn("run_no", F.sum(F.when(F.col("new_run"), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
-    wr = Window.partitionBy("site_id", "session_id", "run_no").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("offset", F.coalesce(F.sum("rows").over(wr), F.lit(0)))
-    out = ev.join(files.select("path", "run_no", "offset"), "path")
+    files = scan.materialize(
+        files.orderBy("site_id", "session_id", "path").withColumn("pos", F.monotonically_increasing_id())
+    )
+    files = files.withColumn("chunk", F.shiftright("pos", shift)).repartition("site_id", "session_id", "chunk")
+    keys = ["site_id", "session_id"]
+    w = scan.chunk_window(keys, "chunk", "path")
+    co = scan.chunk_order(keys, "chunk")
+
+    # Pass 1: the previous file's last device time and the rows before each file.
+    files = files.withColumns(
+        {"l_prev": F.lag("last_t").over(w), "l_before": F.coalesce(F.sum("rows").over(scan.excl(w)), F.lit(0))}
+    )
+    files = scan.add_carry(
+        files, keys, "chunk",
+        [F.max_by("last_t", F.col("path")).alias("c_last"), F.sum("rows").alias("c_rows")],
+        {"prev_off": F.lag("c_last").over(co), "rows_off": F.coalesce(F.sum("c_rows").over(scan.before(co)), F.lit(0))},
+    )
+    prev = F.coalesce(F.col("l_prev"), F.when(F.col("l_before") == 0, F.col("prev_off")))
+    files = files.withColumns(
+        {"new_run": F.coalesce(F.col("first_t") < prev, F.lit(False)), "before": F.col("rows_off") + F.col("l_before")}
+    )
+
+    # Pass 2: run numbers and the rows before each run's first file.
+    start = F.when(F.col("new_run"), F.col("before"))
+    files = files.withColumns(
+        {"l_runs": F.sum(F.col("new_run").cast("int")).over(scan.incl(w)), "l_start": F.max(start).over(scan.incl(w))}
+    )
+    files = scan.add_carry(
+        files, keys, "chunk",
+        [F.sum(F.col("new_run").cast("int")).alias("c_runs"), F.max(start).alias("c_start")],
+        {"runs_off": F.coalesce(F.sum("c_runs").over(scan.before(co)), F.lit(0)),
+         "start_off": F.max("c_start").over(scan.before(co))},
+    )
+    run_start = F.coalesce(F.greatest("start_off", "l_start"), F.lit(0))
+    files = files.select(
+        "path",
+        (F.col("runs_off") + F.col("l_runs")).cast("bigint").alias("run_no"),
+        (F.col("before") - run_start).alias("offset"),
+    )
+    out = ev.join(files, "path")
     return out.withColumn("n", (F.col("offset") + F.col("row_no")).cast("bigint")).drop("offset")
 
 
