@@ -473,7 +473,7 @@ def temperature_rate_correlation(spark: SparkSession, data_dir: str) -> DataFram
     """Per site, the Pearson correlation of hourly event rate with hourly mean
     detector temperature, over hours with a rate (at least three).
 
-    Muon rates follow atmospheric conditions; a strong correlation with the
+    Cosmic-ray rates follow atmospheric conditions; a strong correlation with the
     detector's own temperature points at a temperature-sensitive threshold or
     photomultiplier gain rather than at the sky.
     """
