@@ -8,7 +8,6 @@ because a machine-local folder is not visible to the other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,10 +40,5 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def fresh_work_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared work area for one run of a job."""
-    base = work_path(spark, "runs")
-    if base.startswith("file:") or base.startswith("/"):
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    """An unused path under the shared work area for one run of a job; Spark's writers create it."""
+    return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex}")
