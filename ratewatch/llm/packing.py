@@ -42,8 +42,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
 
     def pieces(batch: pa.RecordBatch) -> Iterator[dict]:
         encoder, rows = word_tokenizer(tokenizer), []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = encoder.encode(text.as_py()) + END_TOKEN.to_bytes(4, "little")
+        texts = batch.column("text").to_pylist()
+        encoder.learn(texts)
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+            ids = encoder.encode(text) + END_TOKEN.to_bytes(4, "little")
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]
                 rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -125,8 +125,10 @@ def count_with_edits(docs: DataFrame, edits_of=repeated_line_edits, tokenizer: s
 
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            tree = CountTree(text := text.as_py() or "", path)
+        texts = batch.column("text").to_pylist()
+        word_tokenizer(path).learn(texts)
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+            tree = CountTree(text := text or "", path)
             before, tree.encoded = tree.total, 0
             tree.apply(edits := edits_of(text))
             rows.append((doc_id, before, len(edits), tree.total, tree.encoded))

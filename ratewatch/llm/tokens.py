@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 # Words whose ids a process keeps; the cache starts anew beyond that.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 # Longer texts are encoded in parts that end at a space.
 PART_CHARS = 1 << 20
 
@@ -28,17 +28,31 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
 
+    def _add(self, words: set[str]) -> None:
+        new = list(words.difference(self.known))
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known = {"": b""}
+            new = list(words - {""})
+        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+
+    def learn(self, texts: list[str | None]) -> None:
+        """Take in the words of many texts at once, which is far cheaper than text by text."""
+        words: set[str] = set()
+        for text in texts:
+            for part in parts(text or ""):
+                words.update(part.replace("\n", " ").split(" "))
+                if len(words) > CACHED_WORDS // 4:
+                    self._add(words)
+                    words = set()
+        self._add(words)
+
     def encode_word_list(self, words: list[str]) -> bytes:
         """Little-endian 32-bit ids of the words, one after the other."""
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            new = list(set(words).difference(self.known))
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {"": b""}
-                new = list(set(words) - {""})
-            for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+            self._add(set(words))
             return b"".join(map(self.known.__getitem__, words))
 
     def encode(self, text: str | None) -> bytes:
