@@ -42,8 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
 
     def pieces(batch: pa.RecordBatch) -> Iterator[dict]:
         encoder, rows = word_tokenizer(tokenizer), []
-        texts = batch.column("text").to_pylist()
-        encoder.learn(texts)
+        texts = encoder.prepared(batch.column("text").to_pylist())
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
             ids = encoder.encode(text) + END_TOKEN.to_bytes(4, "little")
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):

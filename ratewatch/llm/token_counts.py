@@ -125,8 +125,7 @@ def count_with_edits(docs: DataFrame, edits_of=repeated_line_edits, tokenizer: s
 
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         rows = []
-        texts = batch.column("text").to_pylist()
-        word_tokenizer(path).learn(texts)
+        texts = word_tokenizer(path).prepared(batch.column("text").to_pylist())
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
             tree = CountTree(text := text or "", path)
             before, tree.encoded = tree.total, 0

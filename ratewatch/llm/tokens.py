@@ -8,11 +8,14 @@ seen; only new words go through the tokenizer.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 # Words whose ids a process keeps; the cache starts anew beyond that.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
+# Words that go through the tokenizer at once; its output takes about 1 KB a word.
+BATCH_WORDS = 10_000
 # Longer texts are encoded in parts that end at a space.
 PART_CHARS = 1 << 20
 
@@ -33,19 +36,10 @@ class WordTokenizer:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {"": b""}
             new = list(words - {""})
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
-
-    def learn(self, texts: list[str | None]) -> None:
-        """Take in the words of many texts at once, which is far cheaper than text by text."""
-        words: set[str] = set()
-        for text in texts:
-            for part in parts(text or ""):
-                words.update(part.replace("\n", " ").split(" "))
-                if len(words) > CACHED_WORDS // 4:
-                    self._add(words)
-                    words = set()
-        self._add(words)
+        for at in range(0, len(new), BATCH_WORDS):
+            some = new[at : at + BATCH_WORDS]
+            for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
 
     def encode_word_list(self, words: list[str]) -> bytes:
         """Little-endian 32-bit ids of the words, one after the other."""
@@ -58,6 +52,21 @@ class WordTokenizer:
     def encode(self, text: str | None) -> bytes:
         return b"".join(self.encode_word_list(part.replace("\n", " ").split(" ")) for part in parts(text or ""))
 
+    def prepared(self, texts: list[str | None]) -> Iterator[str | None]:
+        """The texts again, with the words of several taken in at once: far cheaper than one by one."""
+        waiting: list[str | None] = []
+        words: set[str] = set()
+        for text in texts:
+            waiting.append(text)
+            if text and len(text) <= PART_CHARS:  # longer ones take in their words part by part
+                words.update(text.replace("\n", " ").split(" "))
+            if len(words) > CACHED_WORDS // 4:
+                self._add(words)
+                yield from waiting
+                waiting, words = [], set()
+        self._add(words)
+        yield from waiting
+
 
 def parts(text: str) -> Iterator[str]:
     at = 0
