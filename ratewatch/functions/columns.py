@@ -44,7 +44,8 @@ def read_integer(tok: Column, to: str = "bigint") -> Column:
 
 def read_finite(tok: Column) -> Column:
     """A finite decimal number token as a double, NULL otherwise (no nan/inf)."""
-    return F.when(tok.rlike(FINITE_NUMBER_PATTERN), tok.try_cast("double"))
+    value = tok.try_cast("double")
+    return F.when(tok.rlike(FINITE_NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def event_fields(toks: Column) -> dict[str, Column]:

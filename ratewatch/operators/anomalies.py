@@ -23,13 +23,13 @@ def block_medians(rt: DataFrame) -> DataFrame:
     session (by run, block) exceeded the ceiling. The earliest exceeded block is
     found per session with a partial aggregate, so no window spans a session.
     """
-    blocks = rt.where(F.col("block_median").isNotNull()).select(
+    blocks = rt.where(F.col("block_complete") & (F.col("slot") == F.col("B") - 1)).select(
         *K,
         "block",
         (F.col("block") * F.col("B") + 1).alias("first_n"),
         ((F.col("block") + 1) * F.col("B")).alias("last_n"),
         F.col("block_median").alias("median_f"),
-        (F.col("block_median") > F.col("M")).alias("exceeded"),
+        F.coalesce(F.col("block_median") > F.col("M"), F.lit(False)).alias("exceeded"),
         "M",
     )
     first = blocks.where("exceeded").groupBy(*S).agg(F.min(F.struct("run_id", "block")).alias("first_exceeded"))
@@ -70,6 +70,7 @@ def annotated_events(rt: DataFrame) -> DataFrame:
         "M",
         "save_all",
         "version",
+        "block_complete",
     )
 
 

@@ -146,7 +146,9 @@ def rate_table(
     )
     closing = (F.col("slot") == F.col("B") - 1) & F.col("block_complete")
     df = df.withColumn("block_median", F.when(closing, F.col("_median"))).drop("_median")
-    df = df.withColumn("baseline_f", F.last("block_median", ignorenulls=True).over(w.rowsBetween(scan.UNBOUNDED, -1)))
+    # In a struct, so that a previous block without any rate gives no baseline instead of an older one.
+    closed = F.when(closing, F.struct(F.col("block_median").alias("median")))
+    df = df.withColumn("baseline_f", F.last(closed, ignorenulls=True).over(w.rowsBetween(scan.UNBOUNDED, -1))["median"])
 
     lag_len = ((F.col("B") - 1) / 2).cast("int")
     centre_point = F.struct(F.col("event"), F.col("win_f"), F.col("arrival_ts"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,8 +26,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without rows
+            return None
+        raise
+
+
+def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path`` with the given columns; zero rows when nothing has been written."""
+    table = read_table(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table.select(*schema.names)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

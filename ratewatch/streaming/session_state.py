@@ -7,14 +7,17 @@ their rates, the baseline, the status and the last kept trigger. The rules are
 the batch job's (see :mod:`ratewatch.operators.ingest` and
 :mod:`ratewatch.operators.rates`); tests hold the two to the same results.
 
-State stays O(B) per session, whatever the length of the session.
+State holds B events per session, one summary per run, and the line numbers
+seen so far as ranges, which merge as gaps fill.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
 import statistics
+from bisect import bisect_right
 from dataclasses import asdict, dataclass, field
 
 from ratewatch.functions.columns import BANNER, FINITE_NUMBER_PATTERN, INTEGER_PATTERN
@@ -35,7 +38,22 @@ def parse_fields(tokens: list[str]):
     head = tokens[:6]
     if not all(k.match(t) for k, t in zip(_KINDS, head)):
         return None
-    return int(head[0]), int(head[1]), int(head[2]), float(head[3]), int(head[4]), float(head[5])
+    values = int(head[0]), int(head[1]), int(head[2]), float(head[3]), int(head[4]), float(head[5])
+    bits = (63, 63, 31, None, 63, None)  # the ranges of the event columns
+    fits = (math.isfinite(v) if b is None else -(1 << b) <= v < 1 << b for v, b in zip(values, bits))
+    return values if all(fits) else None
+
+
+def add_number(ranges: list[list[int]], x: int) -> bool:
+    """Add ``x`` to sorted, disjoint ranges; False when one holds it already."""
+    i = bisect_right(ranges, x, key=lambda r: r[0])
+    if i and ranges[i - 1][1] >= x:
+        return False
+    low = ranges.pop(i - 1)[0] if i and ranges[i - 1][1] == x - 1 else x
+    i = bisect_right(ranges, x, key=lambda r: r[0])
+    high = ranges.pop(i)[1] if i < len(ranges) and ranges[i][0] == x + 1 else x
+    ranges.insert(i, [low, high])
+    return True
 
 
 @dataclass
@@ -61,7 +79,7 @@ class SessionState:
     baseline: float | None = None
     exceeded: bool = False
     last_kept: int | None = None
-    last_landed: int | None = None
+    seen: list = field(default_factory=list)
     runs: list = field(default_factory=list)
 
     def dumps(self) -> str:
@@ -77,7 +95,7 @@ def _median(values: list[float]) -> float | None:
 
 
 class SessionMachine:
-    """Feeds one session's lines, in seq order, through the detection rules.
+    """Feeds one session's lines, in landing order, through the detection rules.
 
     ``feed`` returns output records as dicts tagged by ``record_type``:
     'event', 'rejected', 'late', 'block', 'hit', 'anomaly', 'snapshot'.
@@ -104,11 +122,11 @@ class SessionMachine:
     def _run(self) -> dict:
         return self.s.runs[-1]
 
-    def feed(self, seq: int, text: str, arrival_us: int | None, landed_us: int | None) -> list[dict]:
+    def feed(self, seq: int, text: str, arrival_us: int | None) -> list[dict]:
         s = self.s
         out: list[dict] = []
-        if landed_us is not None:
-            s.last_landed = landed_us if s.last_landed is None else max(s.last_landed, landed_us)
+        if not add_number(s.seen, seq):
+            return out  # a redelivered copy
         if seq <= s.last_seq:
             return [self._rec("late", seq=seq, line=text)]
         s.last_seq = seq
@@ -187,12 +205,10 @@ class SessionMachine:
         if n % B == 0:
             values = [0.0 if r["n"] < W else r["win_f"] for r in s.ring]
             median = _median([v for v in values if v is not None])
-            if median is None:
-                return out
-            exceeded = median > self.M
+            exceeded = median is not None and median > self.M
             s.exceeded = s.exceeded or exceeded
             status = STATUS_EXCEEDED if s.exceeded else STATUS_NORMAL
-            if median <= self.M:
+            if median is not None and not exceeded:
                 row["median_f"] = median
             s.baseline = median
             run.update(n_blocks=run["n_blocks"] + 1, last_median_f=median, status=status)

@@ -41,15 +41,14 @@ def session_row(site, session, B, W, T, M=1.0, marker=None, header=0, save_all=T
                 header_lines=header)
 
 
-def series(gaps: list[tuple[int, int, int]], shifts: dict[int, int] | None = None):
+def series(gaps: list[tuple[int, int, int]]):
     """Events 1..N with the given gap (ms) before each event in [first, last]."""
-    shifts = shifts or {}
     times, t = {}, 0
     for first, last, gap in gaps:
         for e in range(first, last + 1):
             t += gap
             times[e] = t
-    return [(e, times[e] + shifts.get(e, 0), 10 * e) for e in sorted(times)]
+    return [(e, times[e], 10 * e) for e in sorted(times)]
 
 
 def lines_for(site, session, events, extra_lines=None):
@@ -63,10 +62,6 @@ def lines_for(site, session, events, extra_lines=None):
     return rows
 
 
-# Fixture series: a burst and a lull at about ten events a second, and two
-# bursts at one event a second.
-BURST_AND_LULL = series(
-    [(1, 66, 100), (67, 71, 20), (72, 100, 100), (101, 104, 200), (105, 105, 1600), (106, 135, 100)],
-    {62: 5, 63: 8, 64: 8, 65: 6},
-)
-TWO_BURSTS = series([(1, 30, 1000), (31, 34, 100), (35, 35, 1600), (36, 60, 1000), (61, 80, 250), (81, 101, 1000)])
+# Made-up series: a short rush and a pause among quick events, and one long rush among slow ones.
+RUSH_AND_PAUSE = series([(1, 52, 90), (53, 59, 15), (60, 118, 90), (119, 121, 700), (122, 150, 90)])
+LONG_RUSH = series([(1, 44, 800), (45, 58, 120), (59, 110, 800)])

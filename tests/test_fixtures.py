@@ -1,30 +1,32 @@
-"""Known answers on the two synthetic fixture series."""
+"""Known answers on two made-up event series."""
 
 import pytest
 
-from helpers import BURST_AND_LULL, TWO_BURSTS, lines_for, session_row, write_folder
+from helpers import LONG_RUSH, RUSH_AND_PAUSE, lines_for, series, session_row, write_folder
 from ratewatch.operators import anomalies
 from ratewatch.plans import detection, reports
 from ratewatch.plans.detection import Detection
 
+def hits(high: range, low: range = range(0)) -> dict[int, str]:
+    return dict.fromkeys(high, "HIGH") | dict.fromkeys(low, "LOW")
+
+
 CASES = [
-    ("burst", BURST_AND_LULL, (25, 5, 2.0), {81: "HIGH", 82: "HIGH", 83: "HIGH", 84: "HIGH",
-                                             **{n: "LOW" for n in range(116, 121)}}, {81: 69, 116: 104}),
-    ("burst", BURST_AND_LULL, (30, 10, 2.0), {**{n: "HIGH" for n in range(86, 89)},
-                                              **{n: "LOW" for n in range(119, 128)}}, {86: 72, 119: 105}),
-    ("bursts", TWO_BURSTS, (30, 4, 12.0), {}, {}),
-    ("bursts", TWO_BURSTS, (30, 4, 10.0), {47: "HIGH", 48: "HIGH"}, {47: 33}),
-    ("bursts", TWO_BURSTS, (30, 10, 3.0), {n: "HIGH" for n in range(82, 91)}, {82: 68}),
+    (RUSH_AND_PAUSE, (20, 6, 2.5), hits(range(65, 70), range(128, 135)), {65: 56, 128: 119, 134: 125}),
+    (RUSH_AND_PAUSE, (32, 8, 2.0), hits(range(71, 78), range(134, 143)), {71: 56, 134: 119, 142: 127}),
+    (LONG_RUSH, (24, 5, 3.0), hits(range(59, 70)), {59: 48, 64: 53, 69: 58}),
+    (LONG_RUSH, (24, 5, 9.0), {}, {}),
+    (LONG_RUSH, (36, 12, 2.0), hits(range(68, 78)), {68: 51}),
 ]
 
 
-@pytest.mark.parametrize("name,events,params,hits,kept", CASES)
-def test_hits_kept_and_snapshots(spark, name, events, params, hits, kept):
+@pytest.mark.parametrize("events,params,expected,kept", CASES)
+def test_hits_kept_and_snapshots(spark, events, params, expected, kept):
     B, W, T = params
-    folder = write_folder(lines_for("north", "240101_000000", events), [session_row("north", "240101_000000", B, W, T, M=15.0)])
+    folder = write_folder(lines_for("north", "240101_000000", events), [session_row("north", "240101_000000", B, W, T, M=30.0)])
     d = Detection(spark, folder, chunk_lines=17, chunk_events=B * 3)
     got_hits = {r.trigger_n: r.direction for r in anomalies.anomaly_hits(d.rate_table).collect()}
-    assert got_hits == hits
+    assert got_hits == expected
     got_kept = {r.trigger_n: r.centre_event for r in d.kept.collect()}
     assert got_kept == kept
     snaps = anomalies.anomaly_snapshots(d.rate_table, d.kept).collect()
@@ -37,17 +39,17 @@ def test_hits_kept_and_snapshots(spark, name, events, params, hits, kept):
 
 
 def test_save_order_and_first_block(spark):
-    folder = write_folder(lines_for("north", "s", BURST_AND_LULL), [session_row("north", "s", 30, 10, 2.0, M=15.0)])
+    folder = write_folder(lines_for("north", "s", RUSH_AND_PAUSE), [session_row("north", "s", 32, 8, 2.0, M=30.0)])
     man = reports.file_manifest(spark, folder).orderBy("save_no").collect()
-    assert [r.kind for r in man] == ["all", "all", "anomaly", "all", "anomaly", "all"]
-    assert [r.last_n for r in man if r.kind == "all"] == [30, 60, 90, 120]
+    assert [r.kind for r in man] == ["all", "all", "anomaly", "all", "all", "anomaly", "anomaly"]
+    assert [r.last_n for r in man if r.kind == "all"] == [32, 64, 96, 128]
     ann = detection.annotated_events(spark, folder).where("block = 0").orderBy("n").collect()
-    assert [r.win_f is None for r in ann[:9]] == [True] * 9 and ann[9].win_f is not None
-    assert [r.n for r in ann if r.median_f is not None] == [30]
+    assert [r.win_f is None for r in ann[:7]] == [True] * 7 and ann[7].win_f is not None
+    assert [r.n for r in ann if r.median_f is not None] == [32]
 
 
 def test_ceiling_sets_status(spark):
-    folder = write_folder(lines_for("north", "s", BURST_AND_LULL), [session_row("north", "s", 25, 5, 2.0, M=1.0)])
+    folder = write_folder(lines_for("north", "s", RUSH_AND_PAUSE), [session_row("north", "s", 20, 6, 2.5, M=1.0)])
     blocks = detection.block_medians(spark, folder).collect()
     assert blocks and all(r.status == "MEDIAN_FREQUENCY_EXCEEDED" for r in blocks)
     ann = detection.annotated_events(spark, folder).where("median_f IS NOT NULL").count()
@@ -55,22 +57,57 @@ def test_ceiling_sets_status(spark):
 
 
 def test_threshold_zero_gives_no_hits(spark):
-    folder = write_folder(lines_for("north", "s", BURST_AND_LULL), [session_row("north", "s", 25, 5, 0.0)])
+    folder = write_folder(lines_for("north", "s", RUSH_AND_PAUSE), [session_row("north", "s", 20, 6, 0.0)])
     assert detection.anomaly_hits(spark, folder).count() == 0
-    assert detection.block_medians(spark, folder).count() == 5
+    assert detection.block_medians(spark, folder).count() == 7
 
 
 def test_snapshot_orders_and_partial_blocks(spark):
     from ratewatch.plans import sinks
 
-    folder = write_folder(lines_for("north", "s", BURST_AND_LULL), [session_row("north", "s", 25, 5, 2.0, M=15.0)])
+    folder = write_folder(lines_for("north", "s", RUSH_AND_PAUSE), [session_row("north", "s", 20, 6, 2.5, M=30.0)])
     d = Detection(spark, folder)
     snaps = anomalies.anomaly_snapshots(d.rate_table, d.kept)
-    ring = anomalies.order_snapshot(snaps, "slot").where("trigger_n = 81").orderBy("row_no").collect()
-    assert [r.slot for r in ring] == list(range(25))
-    assert [r.n for r in ring][:5] == [76, 77, 78, 79, 80]
-    chrono = anomalies.order_snapshot(snaps, "n").where("trigger_n = 81").orderBy("row_no").collect()
-    assert [r.n for r in chrono] == list(range(57, 82))
+    ring = anomalies.order_snapshot(snaps, "slot").where("trigger_n = 65").orderBy("row_no").collect()
+    assert [r.slot for r in ring] == list(range(20))
+    assert [r.n for r in ring][:5] == [61, 62, 63, 64, 65]
+    chrono = anomalies.order_snapshot(snaps, "n").where("trigger_n = 65").orderBy("row_no").collect()
+    assert [r.n for r in chrono] == list(range(46, 66))
     full = sinks.archive_blocks(spark, folder, target=folder + "/blocks").count()
     partial = sinks.archive_blocks(spark, folder, target=folder + "/blocks_partial", include_partial=True).count()
-    assert (full, partial) == (125, 135)
+    assert (full, partial) == (140, 150)
+
+
+def test_nothing_detected_gives_empty_tables(spark, scratch):
+    from ratewatch.plans import sinks
+
+    quiet = session_row("north", "s", 20, 6, 0.0, save_all=False)
+    folder = write_folder(lines_for("north", "s", RUSH_AND_PAUSE), [quiet])
+    for job in (sinks.archive_anomalies, sinks.publish_anomalies, sinks.archive_blocks):
+        assert job(spark, folder, target=f"{scratch}/{job.__name__}").count() == 0
+
+
+@pytest.mark.parametrize("chunk_events", [8, 1000])
+def test_block_without_any_rate_gives_no_baseline(spark, chunk_events):
+    # Live time stands still from event 8 to 13, so the third block of four has no rate.
+    events = series([(1, 8, 100), (9, 13, 10), (14, 24, 100)])
+    folder = write_folder(lines_for("north", "s", events), [session_row("north", "s", 4, 2, 2.0, M=30.0)])
+    d = Detection(spark, folder, chunk_events=chunk_events)
+    assert {r.block: r.median_f is None for r in d.blocks().collect()} == {b: b == 2 for b in range(6)}
+    no_baseline = d.rate_table.where("baseline_f IS NULL AND n > 4").select("n").collect()
+    assert sorted(r.n for r in no_baseline) == [13, 14, 15, 16]
+
+
+def test_numbers_out_of_range_are_rejected(spark):
+    from ratewatch.plans import streams
+
+    lines = lines_for("north", "s", RUSH_AND_PAUSE[:9])
+    lines[3]["line"] = b"4 360 300 1e999 40 20.5"
+    lines[5]["line"] = b"123456789012345678901 540 300 30.5 60 20.5"
+    lines[7]["line"] = b"8 720 3000000000 30.5 80 20.5"
+    folder = write_folder(lines, [session_row("north", "s", 4, 2, 2.0)])
+    want = [1, 2, 3, 5, 7, 9]
+    assert sorted(r.seq for r in Detection(spark, folder).events.collect()) == want
+    assert sorted(r.seq for r in reports.rejected_lines(spark, folder).collect()) == [4, 6, 8]
+    assert sorted(r.seq for r in streams.stream_runs(spark, folder).collect()) == want
+    assert sorted(r.seq for r in streams.stream_ingest_events(spark, folder).collect()) == want
