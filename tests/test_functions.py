@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from helpers import BURST_AND_LULL, lines_for, session_row, write_folder
+from helpers import LONG_RUSH, lines_for, session_row, write_folder
 from ratewatch.functions.columns import buffer_file_name, session_name, site_id
 from ratewatch.operators import anomalies
 from ratewatch.plans import archive, sinks, sites
@@ -121,11 +121,11 @@ def test_both_metadata_formats_and_time_reconstruction(spark):
 
 
 def test_export_reads_back(spark):
-    folder = write_folder(lines_for("north", "240101_000000", BURST_AND_LULL),
-                          [session_row("north", "240101_000000", 30, 10, 2.0, M=15.0)])
+    folder = write_folder(lines_for("north", "240101_000000", LONG_RUSH),
+                          [session_row("north", "240101_000000", 24, 5, 3.0, M=30.0)])
     root = tempfile.mkdtemp(prefix="ratewatch-export-") + "/archive"
     written = sinks.export_buffer_csv(spark, folder, root=root).collect()
-    assert len(written) == 6 and all(r.n_rows == 30 for r in written)
+    assert len(written) == 7 and all(r.n_rows == 24 for r in written)
     again = sinks.export_buffer_csv(spark, folder, root=root).collect()
     assert sorted(r.path for r in again) == sorted(r.path for r in written)
     texts = spark.read.text(f"{root}/*/*/*/*.csv", wholetext=True).select(
@@ -140,11 +140,11 @@ def test_export_reads_back(spark):
 
     d = Detection(spark, folder)
     ann = anomalies.annotated_events(d.rate_table)
-    blocks = {(r.event, r.win_f, r.median_f) for r in ann.where("n <= 120").collect()}
+    blocks = {(r.event, r.win_f, r.median_f) for r in ann.where("n <= 96").collect()}
     got = {(r.event, r.win_f, r.median_f) for r in rows.where("kind = 'all'").collect()}
     assert got == blocks
     meta = archive.file_metadata(spark, back_dir).collect()
-    assert {(r.B, r.W, r.T, r.old_format) for r in meta} == {(30, 10, 2.0, False)}
+    assert {(r.B, r.W, r.T, r.old_format) for r in meta} == {(24, 5, 3.0, False)}
 
 
 def test_text_lines_are_numbered_across_splits(spark):
@@ -169,9 +169,9 @@ def test_text_lines_are_numbered_across_splits(spark):
 def test_buffer_file_folders(spark):
     from ratewatch.sources.files import read_buffer_files
 
-    folder = write_folder(lines_for("north", "240101_000000", BURST_AND_LULL),
-                          [session_row("north", "240101_000000", 30, 10, 2.0, M=15.0)])
+    folder = write_folder(lines_for("north", "240101_000000", LONG_RUSH),
+                          [session_row("north", "240101_000000", 24, 5, 3.0, M=30.0)])
     root = tempfile.mkdtemp(prefix="ratewatch-export2-")
     sinks.export_buffer_csv(spark, folder, root=root).collect()
-    assert read_buffer_files(spark, root, "anomaly").count() == 2
-    assert read_buffer_files(spark, root).count() == 6
+    assert read_buffer_files(spark, root, "anomaly").count() == 3
+    assert read_buffer_files(spark, root).count() == 7
