@@ -7,9 +7,11 @@ Tables live under a caller-given path, or under the shared work folder
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewatch import config
@@ -38,8 +40,17 @@ def read_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema) if table is None else table.select(*schema.names)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df``, replacing exactly the partitions it holds (reruns never duplicate)."""
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], covered: DataFrame) -> None:
+    """Write ``df``, replacing the partitions that it holds (reruns never duplicate).
+
+    ``covered`` names the partitions that ``df`` was computed for. One that exists
+    but has no rows any more is replaced too: it keeps a row without values, which
+    ``read_partitions`` leaves out.
+    """
+    existing = read_table(df.sparkSession, path, df.schema)
+    if existing is not None:
+        held = existing.select(*partition_by).distinct().join(covered, partition_by, "left_semi")
+        df = df.unionByName(held, allowMissingColumns=True)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -48,13 +59,32 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, filled: str) -> DataFrame:
+    """The table that ``replace_partitions`` wrote; every real row has a value in column ``filled``."""
+    return read_rows(spark, path, schema).where(F.col(filled).isNotNull())
+
+
+COMMITS = "_log/commits"
+
+
+def read_committed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the batches that ``append_new`` completed at ``path``."""
+    commits = read_rows(spark, f"{path}/{COMMITS}", StructType().add("batch", "string"))
+    rows = read_rows(spark, path, StructType(schema.fields).add("batch", "string"))
+    return rows.join(commits, "batch", "left_semi").select(*schema.names)
+
+
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str], schema: StructType) -> None:
-    """Append the rows whose ``keys`` are not yet in the table at ``path``."""
+    """Append the rows whose ``keys`` are not yet in the table at ``path``, as one batch.
+
+    The batch counts once its name is in the commit log. One that was cut off
+    before stays unread, and the next call appends its rows again.
+    """
     spark = df.sparkSession
-    existing = read_table(spark, path, schema)
-    if existing is not None:
-        df = df.join(existing.select(*keys).distinct(), keys, "left_anti")
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    batch = str(uuid.uuid4())
+    new = df.join(read_committed(spark, path, schema).select(*keys).distinct(), keys, "left_anti")
+    new.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch", *partition_by).parquet(path)
+    spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
