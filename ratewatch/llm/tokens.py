@@ -1,18 +1,20 @@
 """Token ids of whole texts with a public word-level BPE tokenizer file.
 
 The tokenizer never joins text across white space, so a text's ids are those of
-its space-separated words in turn. Each process keeps the ids of words it has
-seen; only new words go through the tokenizer.
+its space-separated words in turn. It also lower-cases text and separates letters
+from punctuation, so "Word," has the ids of "word" and ",". Each process keeps the
+ids of words and of such parts; only new parts go through the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-# Words whose ids a process keeps; the cache starts anew beyond that.
+# Words, and parts of words, whose ids a process keeps; each cache starts anew beyond that.
 CACHED_WORDS = 200_000
 # Words that go through the tokenizer at once; its output takes about 1 KB a word.
 BATCH_WORDS = 10_000
@@ -24,22 +26,42 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def stem_and_end(word: str) -> tuple[str, str]:
+    """Two parts of a word that have its ids: letters in lower case, and the punctuation at its end."""
+    stem = word.rstrip(string.punctuation)
+    # Beyond these letters, normalization can join a character to the next or change its class.
+    if not stem or not stem[-1].isalpha() or max(stem) >= "\u0300":
+        return word, ""
+    return stem.lower(), word[len(stem) :]
+
+
 class WordTokenizer:
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
+        self.known_parts: dict[str, bytes] = {"": b""}
 
     def _add(self, words: set[str]) -> None:
-        new = list(words.difference(self.known))
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {"": b""}
-            new = list(words - {""})
+            new = words - {""}
+        split = {word: stem_and_end(word) for word in new}
+        self._add_parts({part for both in split.values() for part in both})
+        ids = self.known_parts
+        self.known.update((word, ids[stem] + ids[end]) for word, (stem, end) in split.items())
+
+    def _add_parts(self, parts: set[str]) -> None:
+        new = list(parts.difference(self.known_parts))
+        if len(self.known_parts) + len(new) > CACHED_WORDS:
+            self.known_parts = {"": b""}
+            new = list(parts - {""})
         for at in range(0, len(new), BATCH_WORDS):
             some = new[at : at + BATCH_WORDS]
-            for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+            for part, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known_parts[part] = struct.pack(f"<{len(e.ids)}I", *e.ids)
 
     def encode_word_list(self, words: list[str]) -> bytes:
         """Little-endian 32-bit ids of the words, one after the other."""
