@@ -128,7 +128,7 @@ class Rewritten:
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Spans found only after undoing disguises, apart from the plain ones."""
+    """Spans found only after undoing disguises; one may reach beyond a plain span of its kind."""
     alike = not text.isascii() and _ALIKE.search(text)
     lower = text.lower()
     if not alike and not any(hint in lower for hint in _HINTS):
@@ -141,12 +141,13 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
             seen = seen.replace(pattern, by)
     if seen.text == text:
         return []
-    taken = sorted((a, b) for _, a, b in plain)
+    # Plain spans of one kind do not overlap, so the last one that starts before a find decides.
+    taken = {kind: [(a, b) for k, a, b in plain if k == kind] for kind in KINDS}
     found = []
     for kind, a, b in find_plain(seen.text):
         a, b = seen.source(a), seen.source(b, end=True)
-        k = bisect_right(taken, (b,)) - 1
-        if k < 0 or max((y for _, y in taken[max(0, k - 3) : k + 1])) <= a:
+        k = bisect_right(taken[kind], a, key=lambda span: span[0]) - 1
+        if k < 0 or taken[kind][k][1] < b:
             found.append((kind, a, b))
     return found
 

@@ -51,6 +51,9 @@ def test_plain_finds(seed):
         ("write to jane.doe (at) mail5 [dot] example dot com now", [("email", "jane.doe (at) mail5 [dot] example dot com")]),
         ("аnnа@exаmple.com", [("email", "аnnа@exаmple.com")]),
         ("call +１ 055 five five five zero five eight eight", [("phone", "+１ 055 five five five zero five eight eight")]),
+        ("to mаria@example.com", [("email", "mаria@example.com")]),
+        ("maria@example.cоm", [("email", "maria@example.cоm")]),
+        ("192.168.0.1 and аnn@b.org", [("email", "аnn@b.org")]),
         ("we met at noon, the dot was one of two", []),
         ("plain a@b.org", []),
         ("", []),
@@ -61,6 +64,11 @@ def test_disguised(text, want):
     assert [(k, text[a:b]) for k, a, b in found] == want
 
 
+@pytest.mark.parametrize("text", ["mаria@example.com", "maria@example.cоm", "maria@example.com"])
+def test_whole_address_is_redacted(text):
+    assert pd_.redacted(f"to {text}, please") == "to <email>, please"
+
+
 def test_tables(spark):
     rows = [(1, "x a@b.org y", 5), (2, None, 6), (3, "", 7), (3, "", 7), (4, "9" * 50000 + "a" * 50000, 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
