@@ -39,13 +39,20 @@ LOOK_ALIKES |= {chr(0xFF10 + i): str(i) for i in range(10)}
 LOOK_ALIKES |= {chr(0xFF21 + i + 32 * low): chr(65 + i + 32 * low) for i in range(26) for low in (0, 1)}
 DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 
-_WORDED = r"\s(?:dot|punkt|punto|point)\s"
-_AT = re.compile(rf"\s*[(\[{{<]\s*at\s*[)\]}}>]\s*|\sat\s(?=[\w-]+(?:{_WORDED}|\s*[(\[{{<]\s*dot))", re.I)
-_DOT = re.compile(rf"\s*[(\[{{<]\s*dot\s*[)\]}}>]\s*|{_WORDED}(?=\w)", re.I)
-_DIGIT = re.compile(rf"\b(?:{'|'.join(DIGIT_WORDS)})\b", re.I)
+_WORDED = r"\s(?ai:dot|punkt|punto|point)\s"
+# White space before a bracket is taken from its start only, so long runs of it are read once.
+_OPEN = r"(?:(?<!\s)\s++)?[(\[{<]"
+_AT = re.compile(rf"{_OPEN}\s*at\s*[)\]}}>]\s*|\sat\s(?=[\w-]+(?:{_WORDED}|\s*[(\[{{<]\s*dot))", re.I)
+_DOT = re.compile(rf"{_OPEN}\s*dot\s*[)\]}}>]\s*|{_WORDED}(?=\w)", re.I)
+_DIGIT = re.compile(rf"\b(?=[{''.join(sorted({c for w in DIGIT_WORDS for c in (w[0], w[0].upper())}))}])(?ai:{'|'.join(DIGIT_WORDS)})\b")
 _ALIKE = re.compile(f"[{''.join(map(re.escape, LOOK_ALIKES))}]")
-# A disguised text holds one of these; runs of "one" alone are too common inside other words.
-_HINTS = ("dot", "punkt", "punto", "point", "(at", "[at", "{at", "<at", "one one", *(w for w in DIGIT_WORDS if w != "one"))
+# Every match of a pattern needs one of the strings beside it in the lower-case text; they are quicker to look for.
+_DOTS = ("dot", "punkt", "punto", "point")
+_REWRITES = (
+    (_AT, (*"([{<", *_DOTS), lambda m: "@"),
+    (_DOT, _DOTS, lambda m: "."),
+    (_DIGIT, tuple(DIGIT_WORDS), lambda m: DIGIT_WORDS[m[0].lower()]),
+)
 
 Span = tuple[str, int, int]
 
@@ -129,15 +136,12 @@ class Rewritten:
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Spans found only after undoing disguises; one may reach beyond a plain span of its kind."""
-    alike = not text.isascii() and _ALIKE.search(text)
-    lower = text.lower()
-    if not alike and not any(hint in lower for hint in _HINTS):
-        return []
     seen = Rewritten(text)
-    if alike:
+    if not text.isascii() and _ALIKE.search(text):
         seen = seen.replace(_ALIKE, lambda m: LOOK_ALIKES[m[0]])
-    for pattern, by in ((_AT, lambda m: "@"), (_DOT, lambda m: "."), (_DIGIT, lambda m: DIGIT_WORDS[m[0].lower()])):
-        if pattern.search(seen.text):
+    lower = seen.text.lower()
+    for pattern, needed, by in _REWRITES:
+        if any(part in lower for part in needed) and pattern.search(seen.text):
             seen = seen.replace(pattern, by)
     if seen.text == text:
         return []

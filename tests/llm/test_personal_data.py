@@ -64,6 +64,21 @@ def test_disguised(text, want):
     assert [(k, text[a:b]) for k, a, b in found] == want
 
 
+@pytest.mark.parametrize(
+    "text, want",
+    [
+        ("john ( at ) example.com", [("email", "john ( at ) example.com")]),
+        ("john [ at ] example.com", [("email", "john [ at ] example.com")]),
+        ("+49 30 one 234567", [("phone", "+49 30 one 234567")]),
+        ("192.168.one.5", [("ip", "192.168.one.5")]),
+        ("ſix and fıve are no digits, " + " " * 200_000 + "x", []),
+    ],
+)
+def test_every_spelling_of_a_disguise(text, want):
+    found = pd_.find_disguised(text, pd_.find_plain(text))
+    assert [(k, text[a:b]) for k, a, b in found] == want
+
+
 @pytest.mark.parametrize("text", ["mаria@example.com", "maria@example.cоm", "maria@example.com"])
 def test_whole_address_is_redacted(text):
     assert pd_.redacted(f"to {text}, please") == "to <email>, please"
