@@ -29,10 +29,12 @@ def default_tokenizer() -> str:
 def stem_and_end(word: str) -> tuple[str, str]:
     """Two parts of a word that have its ids: letters in lower case, and the punctuation at its end."""
     stem = word.rstrip(string.punctuation)
-    # Beyond these letters, normalization can join a character to the next or change its class.
-    if not stem or not stem[-1].isalpha() or max(stem) >= "\u0300":
+    lower = stem.lower()
+    # Anything but letters can belong to an added token. Beyond these letters, or where one has
+    # several in lower case, normalization can join a character to the next or change its class.
+    if not stem.isalpha() or max(stem) >= "\u0300" or len(lower) != len(stem):
         return word, ""
-    return stem.lower(), word[len(stem) :]
+    return lower, word[len(stem) :]
 
 
 class WordTokenizer:

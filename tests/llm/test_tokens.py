@@ -7,6 +7,7 @@ from ratewatch.llm.tokens import default_tokenizer, word_tokenizer
 # Made-up texts with letters, marks and punctuation whose order could matter.
 ODD_TEXTS = [
     "Σίσυφος, ΣΑΣ! İstanbul. ʼn.", "it's 'Stuff's! don'T! a' 'st.", "x_ _x_ 5th, K9. A.b. ...", "á. é! שׁ!! €!! ª. ǅ!",
+    "<|endoftext|> a<|endoftext|>, <|startoftext|>. GELDİ. İ! <|EndOfText|>",
     "straße?! ÅB... K. THE the The, the,", "", " ", "a\n\nB,\nb",
 ]
 
