@@ -4,7 +4,8 @@ Hashes of all two-word runs of the documents are joined to the places of the
 same runs in license templates. Matches of one template at one offset lie on a
 diagonal; a name matches where its diagonal is full. For longer notices,
 neighbouring diagonals are merged, which allows for words put in or left out,
-and a span counts if it covers enough of the template.
+and a span counts if it covers enough of the template. Votes are the different
+places of the template that were met, as a bit mask.
 
 Defined results: a null or wordless text has no matches and score 0; repeated
 rows are counted apart only if their ids differ; extra columns are ignored.
@@ -79,14 +80,14 @@ def license_matches(docs: DataFrame) -> DataFrame:
     """Per document its matches: (template, start, coverage), and its word count."""
     votes = word_runs(docs).join(F.broadcast(template_runs(docs.sparkSession)), "run", "left").where("template is not null or word < 0")
     diagonals = votes.groupBy("doc_id", "template", "runs", (F.col("word") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.max("n_words").alias("n_words")
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.max("n_words").alias("n_words")
     )
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     is_name = F.col("template").isin(*NAMES.values())
     fresh = is_name | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DIAGONAL_GAP, F.lit(True))
     spans = diagonals.withColumn("span", F.sum(fresh.cast("int")).over(order))
     spans = spans.groupBy("doc_id", "template", "runs", "span").agg(
-        F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("n_words").alias("n_words")
+        F.min("diagonal").alias("start"), F.bit_count(F.bit_or("places")).alias("votes"), F.max("n_words").alias("n_words")
     )
     share = F.least(F.lit(1.0), F.col("votes") / F.col("runs"))
     verified = F.when(is_name, F.col("votes") == F.col("runs")).otherwise(share >= COVERAGE)

@@ -29,3 +29,12 @@ def test_names_and_notices(spark):
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == plain(text), text
     assert got[400].labels == "mit-notice" and got[400].base_labels == "" and 0.6 < got[400].score <= 1
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    notice = licenses.NOTICES["mit-notice"].split()
+    rows = [(1, "under the MIT License"), (2, " ".join(notice[: len(notice) // 2])), (3, " ".join(notice))]
+    scan = lambda rows: sorted(map(tuple, licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    once = scan(rows)
+    assert [r[-2] for r in once] == ["mit", "", "mit-notice"]
+    assert scan(rows * 2) == once
