@@ -61,8 +61,8 @@ def _repeat_words() -> list[dict[str, Column]]:
     return [{"grams": grams}, {"pairs": pairs}, {"places": places}, {"n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long")}]
 
 
-def with_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with the counts that the rules read."""
+def with_counts(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``docs`` (doc_id, text) with the counts that the rules read, and ``carried`` columns."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     steps = [
@@ -77,7 +77,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
         },
         *_repeat_words(),
     ]
-    counted = reduce(DataFrame.withColumns, steps, docs.select("doc_id", "text"))
+    counted = reduce(DataFrame.withColumns, steps, docs.select("doc_id", "text", *carried))
     return counted.drop("words", "lines", "grams", "pairs", "places").withColumn("n_words", F.col("n_words").cast("long"))
 
 
@@ -118,9 +118,14 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rejected documents; all columns stay."""
-    kept = judge(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """``docs`` without the rejected documents; all columns stay.
+
+    Each row is judged by itself, so ids may be null or repeated. The verdicts are
+    written, or the filter would compute the counts again.
+    """
+    counted = with_counts(docs, F.struct("*").alias("document"))
+    judged = counted.select("document", cascade(RULES, ordered_rules(counted, RULES)).isNull().alias("kept"))
+    return WorkTables(docs.sparkSession, "quality-rules").finish(judged).where("kept").select("document.*")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
