@@ -6,8 +6,8 @@ share a group are linked, and a pair of ids is as common as the number of docume
 that hold it linked.
 
 The byte-level tokenizer gives character offsets and the sentence-piece tokenizer
-gives spans. Both are exact where a token ends with a character. A character that
-is split over several tokens is cut by the bytes of those tokens.
+gives spans. They cut words of one-byte characters. Other characters may be split
+over several tokens, so words that hold some are cut by the bytes of their tokens.
 
 Neither tokenizer joins text across a space between words, so the groups of a text
 are those of its words in turn. Each process keeps the groups of the words that it has
@@ -25,9 +25,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +41,12 @@ from ratewatch.work import WorkTables
 
 # Words whose groups a process keeps, in each of two generations.
 CACHED_WORDS = 100_000
+# Words that go through the tokenizers at once.
+BATCH_WORDS = 10_000
 # Longer texts are aligned in parts that end between words.
 PART_CHARS = 1 << 18
+# Texts whose words go through the tokenizers together, which is faster than one by one.
+TEXTS = 1000
 # Pair counts that are sent to every task at once, 17 bytes each.
 PART_PAIRS = 1 << 21
 
@@ -84,42 +89,63 @@ class Aligner:
         self.recent: dict[str, Groups | None] = {}
         self.older: dict[str, Groups | None] = {}
 
-    def a_ends(self, word: str, encoding) -> list[int]:
-        """End of each byte-level token in the bytes of ``word``, from the character offsets."""
-        ends, at = [], [0]
-        for c in word:
-            at.append(at[-1] + len(c.encode()))
-        starts = [start for start, _ in encoding.offsets[1:]] + [len(word)]
-        for token, (_, end), following in zip(encoding.ids, encoding.offsets, starts):
-            split = following < end
-            ends.append((ends[-1] if ends else 0) + len(self.a_bytes[token]) if split else at[end])
-        return ends
-
-    def b_ends(self, pieces) -> list[int]:
-        """End of each piece in the bytes of the word with a space in front, from the spans."""
-        ends: list[int] = []
-        for piece in pieces:
-            split = self.b.is_byte(piece.id) and piece.begin == piece.end
-            ends.append((ends[-1] if ends else 0) + len(self.b_bytes[piece.id]) if split else piece.end + 1)
-        return ends
-
-    def groups(self, word: str, encoding, pieces) -> Groups | None:
-        """The groups of a word, None if its tokens don't give back its bytes."""
-        a, b = encoding.ids, [piece.id for piece in pieces]
-        raw = word.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
-            return None
-        a_ends, b_ends = self.a_ends(word, encoding), self.b_ends(pieces)
-        texts, links, i, j = [], Counter(), 0, 0
-        for end in sorted(set(a_ends).intersection(b_ends)):
-            k, m = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-            texts.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-            for x, nx in Counter(a[i:k]).items():
-                for y, ny in Counter(b[j:m]).items():
-                    links[x * self.b_size + y] += nx * ny
-            i, j = k, m
-        pairs, times = np.array([*links], np.int64), np.array([*links.values()], np.int64)
-        return Groups(len(a), len(b), len(texts), ";".join(texts), pairs.tobytes(), times.tobytes())
+    def groups(self, words: list[str]) -> list[Groups | None]:
+        """The groups of each word with a space in front, None if its tokens don't give back its bytes."""
+        spaced = [" " + word for word in words]
+        encodings = self.a.encode_batch(spaced, add_special_tokens=False)
+        protos = self.b.encode(words, return_type="proto", num_threads=1)
+        ids, ends, counts, sizes = ([], []), ([], []), ([], []), []
+        for word, encoding, proto in zip(spaced, encodings, protos):
+            raw, a, b = word.encode(), encoding.ids, [piece.id for piece in proto.pieces]
+            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+            if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
+                a, b, a_ends, b_ends = [], [], [], []
+            elif len(raw) == len(word):  # the spans leave out the space in front
+                a_ends, b_ends = [end for _, end in encoding.offsets], [piece.end + 1 for piece in proto.pieces]
+            else:
+                a_ends, b_ends = accumulate(map(len, a_bytes)), accumulate(map(len, b_bytes))
+            sizes.append(len(raw))
+            for k, (tokens, token_ends) in enumerate(((a, a_ends), (b, b_ends))):
+                ids[k].extend(tokens)
+                ends[k].extend(token_ends)
+                counts[k].append(len(tokens))
+        return self._grouped([np.array(x, np.int64) for x in ids], [np.array(x, np.int64) for x in ends], np.array(counts), np.array(sizes))
+
+    def _grouped(self, ids: list[np.ndarray], ends: list[np.ndarray], counts: np.ndarray, sizes: np.ndarray) -> list[Groups | None]:
+        """Groups of the words whose tokens, with their ends in their word, stand one after the other."""
+        before = np.cumsum(sizes) - sizes
+        ends = [e + np.repeat(before, n) for e, n in zip(ends, counts)]
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        last = np.searchsorted(cuts, before + sizes, side="right")
+        # Both kinds of tokens in the order of the text: by group, the first kind in front.
+        side = np.concatenate([2 * np.searchsorted(cuts, e) + k for k, e in enumerate(ends)])
+        order = np.argsort(side, kind="stable")
+        both, side = np.concatenate(ids)[order], side[order]
+        marks = np.full(len(both), ";")
+        marks[:-1] = np.where(side[1:] == side[:-1], ",", np.where(side[1:] == (side[:-1] | 1), "|", ";"))
+        tokens = np.cumsum(counts.sum(axis=0))
+        marks[tokens[tokens > 0] - 1] = ""
+        texts = list(map(add, map(str, both.tolist()), marks.tolist()))
+
+        # Distinct ids of each side of a group, then all pairs of the two sides.
+        width = max(len(self.a_bytes), self.b_size)
+        distinct, times = np.unique(side * width + both, return_counts=True)
+        group, second = np.divmod(distinct // width, 2)
+        a, b = np.flatnonzero(second == 0), np.flatnonzero(second == 1)
+        others = np.bincount(group[b], minlength=len(cuts))
+        repeat = others[group[a]]
+        one = np.repeat(a, repeat)
+        other = b[np.arange(len(one)) - np.repeat(np.cumsum(repeat) - repeat, repeat) + np.repeat((np.cumsum(others) - others)[group[a]], repeat)]
+        pairs = (distinct[one] % width * self.b_size + distinct[other] % width).tobytes()
+        links = (times[one] * times[other]).astype(np.int64).tobytes()
+        pair_ends = 8 * np.searchsorted(group[one], last)
+
+        found: list[Groups | None] = []
+        token, pair, cut = 0, 0, 0
+        for n_a, n_b, t, p, c in zip(*counts.tolist(), tokens.tolist(), pair_ends.tolist(), last.tolist()):
+            found.append(Groups(n_a, n_b, c - cut, "".join(texts[token:t]), pairs[pair:p], links[pair:p]) if n_a else None)
+            token, pair, cut = t, p, c
+        return found
 
     def learn(self, words: set[str]) -> None:
         """Make sure that ``recent`` holds the words."""
@@ -131,23 +157,9 @@ class Aligner:
                 self.recent[word] = self.older[word]
             else:
                 new.append(word)
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            spaced = [" " + word for word in some]
-            for word, text, encoding, proto in zip(
-                some, spaced, self.a.encode_batch(spaced, add_special_tokens=False), self.b.encode(some, return_type="proto", num_threads=1)
-            ):
-                self.recent[word] = self.groups(text, encoding, proto.pieces)
-
-    def align(self, text: str) -> list[Groups] | None:
-        """The groups of every word of a part of a text, None if one has none."""
-        words = BETWEEN_WORDS.split(text)
-        try:
-            found = list(map(self.recent.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            found = list(map(self.recent.__getitem__, words))
-        return None if None in found else found
+        for at in range(0, len(new), BATCH_WORDS):
+            some = new[at : at + BATCH_WORDS]
+            self.recent.update(zip(some, self.groups(some)))
 
 
 def text_parts(text: str) -> Iterator[str]:
@@ -172,6 +184,42 @@ def _sums(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return pairs[first], np.add.reduceat(times[order], first) if len(first) else times
 
 
+class Row:
+    """What the parts of one text add up to."""
+
+    def __init__(self) -> None:
+        self.sizes, self.groups, self.whole = np.zeros(3, np.int64), [], True
+        self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, words: list[Groups | None]) -> None:
+        self.whole = self.whole and None not in words
+        if self.whole:
+            n_a, n_b, n, groups, pairs, times = zip(*words)
+            self.sizes += (sum(n_a), sum(n_b), sum(n))
+            self.groups.append(";".join(groups))
+            pairs, times = (np.frombuffer(b"".join(x), np.int64) for x in (pairs, times))
+            self.pairs, self.times = _sums(np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times]))
+
+    def values(self) -> tuple:
+        if not self.whole:
+            return Row().values()
+        return *self.sizes.tolist(), int(self.times.sum()), ";".join(self.groups), self.pairs, self.times
+
+
+def _word_lists(texts: pa.Array) -> Iterator[tuple[list[int], list[list[str]]]]:
+    """The words of parts of texts, with the places of their texts, a few million characters at a time."""
+    owners, parts, size = [], [], 0
+    for k, text in enumerate(texts.to_pylist()):
+        for part in text_parts(text) if text else ():
+            owners.append(k)
+            parts.append(BETWEEN_WORDS.split(part))
+            size += len(part)
+            if size > 8 * PART_CHARS:
+                yield owners, parts
+                owners, parts, size = [], [], 0
+    yield owners, parts
+
+
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<bigint>, times array<bigint>"
 
 
@@ -183,39 +231,21 @@ def aligned(docs: DataFrame, byte_level: str, sentence_piece: str) -> DataFrame:
 
     def align(batch: pa.RecordBatch) -> Iterator[dict]:
         tool = aligner(byte_level, sentence_piece)
-        texts = batch.column("text").to_pylist()
-        rows, waiting = [], set()
-        for k, text in enumerate(texts):
-            # Words of many texts at once go through the tokenizers faster.
-            if k % 500 == 0:
-                waiting = set()
-                for near in texts[k : k + 500]:
-                    if near and len(near) <= PART_CHARS and len(waiting) < CACHED_WORDS:
-                        waiting.update(BETWEEN_WORDS.split(near))
-                tool.learn(waiting)
-            sizes, groups = np.zeros(3, np.int64), []
-            pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            for part in text_parts(text) if text else ():
-                words = tool.align(part)
-                if words is None:
-                    sizes, groups, pairs, times = np.zeros(3, np.int64), [], pairs[:0], times[:0]
-                    break
-                n_a, n_b, n, some, codes, counts = zip(*words)
-                sizes += (sum(n_a), sum(n_b), sum(n))
-                groups.append(";".join(some))
-                codes, counts = (np.frombuffer(b"".join(x), np.int64) for x in (codes, counts))
-                pairs, times = _sums(np.concatenate([pairs, codes]), np.concatenate([times, counts]))
-            rows.append((*sizes.tolist(), int(times.sum()), ";".join(groups), pairs, times))
-            if k % 500 == 499 or k == len(texts) - 1:
-                n_a, n_b, n, links, some, codes, counts = zip(*rows)
-                ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in codes])]), pa.int32())
-                yield {
-                    "doc_id": batch.column("doc_id").slice(k + 1 - len(rows), len(rows)),
-                    "n_a": n_a, "n_b": n_b, "n_groups": n, "n_links": links, "groups": some,
-                    "pairs": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(codes))),
-                    "times": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(counts))),
-                }
-                rows = []
+        for at in range(0, batch.num_rows, TEXTS):
+            some = batch.slice(at, TEXTS)
+            rows = [Row() for _ in range(some.num_rows)]
+            for owners, parts in _word_lists(some.column("text")):
+                tool.learn(set().union(*parts))
+                for k, words in zip(owners, parts):
+                    rows[k].add([tool.recent[word] for word in words])
+            n_a, n_b, n, links, groups, codes, counts = zip(*(row.values() for row in rows))
+            ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in codes])]), pa.int32())
+            yield {
+                "doc_id": some.column("doc_id"),
+                "n_a": n_a, "n_b": n_b, "n_groups": n, "n_links": links, "groups": groups,
+                "pairs": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(codes))),
+                "times": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(counts))),
+            }
 
     return map_arrow(docs.select("doc_id", "text"), align, ALIGNED)
 
