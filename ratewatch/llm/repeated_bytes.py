@@ -9,11 +9,11 @@ passage of ``PASSAGE`` bytes holds ``PHRASES`` whole phrases from its first plac
 1. A place's first rank is the hash of its phrase. Spark sorts the places by rank,
    those with a rank of their own drop out, and the others are ranked anew by the
    pair of their rank and that of the place one, then two phrases on.
-2. Places that still share their rank may begin a repeated passage. A place stands
-   for up to ``SPAN`` passages, those with their first place there. If the whole
-   stretch of text that they cover occurs again, all of them are repeated. Where only
-   ranks agree, one example of each stretch lists its passages one by one, and equal
-   ones are counted.
+2. A place stands for up to ``SPAN`` passages, those with their first place there. All
+   of them hold the ``AHEAD`` bytes from the place on, so these are its last rank. If
+   the whole stretch of text that the passages cover occurs again, all of them are
+   repeated. Where only ranks agree, one example of each stretch lists its passages one
+   by one, and equal ones are counted.
 
 Texts are grouped first, so copies are searched once, and a text with copies is
 repeated as a whole. Strings are compared by two 64-bit hashes of their bytes.
@@ -42,12 +42,14 @@ PASSAGE = 400
 GRAM = 8
 # Passages of one place fit the bits of a long.
 SPAN = 64
+AHEAD = PASSAGE - SPAN + 1
 # Of the bytes between a passage's first and last place, a phrase takes SPAN at most.
 PHRASES = 4
 assert PASSAGE - GRAM + 2 - 2 * SPAN > PHRASES * SPAN
 
 # Long texts are read in pieces, with enough of their neighbours for every string that starts in them.
 PIECE = 1 << 16
+CUT_BYTES = 1 << 24
 MARGIN = PASSAGE + 2 * SPAN
 _PLACES = np.uint64((1 << 17) - 1)
 _POWERS = np.multiply.accumulate(np.full(PIECE + 2 * MARGIN, 0x9E3779B97F4A7C15, np.uint64))
@@ -100,8 +102,10 @@ def places(raw: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
         if len(own):
             width = np.maximum(after[own] - first[own], 0)
             end = np.where(width > 0, first[own] + width + PASSAGE - GRAM, first[own])
+            ahead = np.minimum(at[own] + AHEAD, len(raw)) - GRAM + 1
             yield {
                 "rank": piece.strings(at[own], at[own + 1]).view(np.int64),
+                "ahead": piece.strings(at[own], np.maximum(ahead, at[own])).view(np.int64),
                 "whole": piece.strings(first[own], end).view(np.int64),
                 "first": first[own],
                 "width": width,
@@ -185,9 +189,9 @@ def _listed_passages(batch: pa.RecordBatch) -> Iterator[dict]:
 
 def repeated_starts(texts: DataFrame, work: WorkTables) -> DataFrame:
     """(doc, first, starts): bit k of ``starts`` is set if the passage from byte ``first + k`` on occurs again."""
-    schema = "doc long, place long, first int, width int, rank long, whole long"
+    schema = "doc long, place long, first int, width int, rank long, ahead long, whole long"
     found = work.write(map_arrow(texts.select("doc", "text"), _text_places, schema), "places")
-    found = candidates(found, work).where("width > 0")
+    found = candidates(found, work).where("width > 0").withColumn("rank", F.col("ahead")).drop("ahead", "place")
 
     stretches = found.groupBy("rank", "whole").agg(F.min(F.struct("doc", "first", "width")).alias("at"), (F.count("*") > 1).alias("known"))
     stretches = work.write(stretches, "stretches")
@@ -205,29 +209,34 @@ def repeated_starts(texts: DataFrame, work: WorkTables) -> DataFrame:
     return again.unionByName(some)
 
 
+def _without(raw: np.ndarray, starts: np.ndarray) -> tuple[int, int, bytes]:
+    """Removed bytes and runs, and the rest, for the passages that begin at ``starts``."""
+    edges = np.zeros(len(raw) + 1, np.int32)
+    edges[starts] += 1
+    edges[starts + PASSAGE] -= 1
+    gone = np.cumsum(edges[:-1]) > 0
+    return int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), raw[~gone].tobytes()
+
+
 def _cut(batch: pa.RecordBatch) -> Iterator[dict]:
     """Remove the bytes of the repeated passages from each text."""
-    for row in range(batch.num_rows):
-        text, found = batch.column("text")[row], batch.column("found")[row]
+    digests, rows, size = batch.column("digest"), [], 0
+    for row, (text, copies, found) in enumerate(zip(*(batch.column(k) for k in ("text", "copies", "found"))), 1):
         raw = np.frombuffer(text.as_buffer(), np.uint8)
-        edges = np.zeros(len(raw) + 1, np.int32)
-        if batch.column("copies")[row].as_py() > 1:
-            edges[0], edges[-1] = 1, -1
+        if copies.as_py() > 1:
+            cut = len(raw), 1, b""
         elif found.is_valid:
             first, starts = found.values.field(0).to_numpy(), found.values.field(1).to_numpy()
             place, bit = np.nonzero(starts[:, None] >> np.arange(SPAN) & 1)
-            at = np.unique(first[place].astype(np.int64) + bit)
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + PASSAGE, -1)
-        gone = np.cumsum(edges[:-1]) > 0
-        kept = raw[~gone].tobytes()
-        yield {
-            "digest": batch.column("digest").slice(row, 1),
-            "n_removed": [int(gone.sum())],
-            "n_spans": [int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())],
-            "kept": [kept],
-            "kept_sha256": [hashlib.sha256(kept).hexdigest()],
-        }
+            cut = _without(raw, np.unique(first[place].astype(np.int64) + bit))
+        else:
+            cut = 0, 0, raw.tobytes()
+        rows.append((*cut, hashlib.sha256(cut[2]).hexdigest()))
+        size += len(raw)
+        if size > CUT_BYTES or row == batch.num_rows:
+            names = ("n_removed", "n_spans", "kept", "kept_sha256")
+            yield {"digest": digests.slice(row - len(rows), len(rows)), **dict(zip(names, zip(*rows)))}
+            rows, size = [], 0
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
