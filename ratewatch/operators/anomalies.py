@@ -102,6 +102,7 @@ def anomaly_hits(rt: DataFrame) -> DataFrame:
         "centre_ts",
         "mid_event",
         "save_all",
+        "seq",
     )
 
 
@@ -112,7 +113,7 @@ def anomaly_hits(rt: DataFrame) -> DataFrame:
 FOLD_EVENTS = 4096
 
 HIT_FIELDS = ["trigger_n", "centre_event", "direction", "centre_f", "baseline_f", "centre_n", "arrival_ts",
-              "centre_ts", "mid_event"]
+              "centre_ts", "mid_event", "seq"]
 
 
 def hit_islands(rt: DataFrame) -> DataFrame:

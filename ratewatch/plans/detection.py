@@ -31,6 +31,7 @@ class Detection:
     stop_at_exit: bool = False
     host_clock: bool = False
     fold_events: int = anomalies.FOLD_EVENTS
+    landed: DataFrame | None = None  # only these of the landed lines
     _cache: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -38,7 +39,7 @@ class Detection:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return tables.detector_lines(self.spark, self.data_dir)
+        return tables.detector_lines(self.spark, self.data_dir) if self.landed is None else self.landed
 
     @cached_property
     def params(self) -> DataFrame:

@@ -70,7 +70,7 @@ COMMITS = "_log/commits"
 def read_committed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of the batches that ``append_new`` completed at ``path``."""
     commits = read_rows(spark, f"{path}/{COMMITS}", StructType().add("batch", "string"))
-    rows = read_rows(spark, path, StructType(schema.fields).add("batch", "string"))
+    rows = read_rows(spark, path, StructType([*schema.fields]).add("batch", "string"))
     return rows.join(commits, "batch", "left_semi").select(*schema.names)
 
 
