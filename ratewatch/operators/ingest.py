@@ -7,9 +7,10 @@ Rules, for the lines of one (site_id, session_id) in seq order:
 * ``run_id`` counts the session's lines containing ``###`` (a detector reboot)
   up to and including the line.
 * In a run, events start at the first line with at least six tokens. A session
-  with a start string opens its gate only after a line containing it, again in
-  every run; with ``header_lines`` h > 0 the session's first h lines are
-  dropped first. Lines before the start are dropped silently.
+  with a start string has a gate, closed at first: a line containing the string
+  opens it, ``###`` closes it, and a line with both flips it. Events then start
+  after the gate has opened. The session's first ``header_lines`` lines are dropped
+  beforehand and open nothing. Lines before the start are dropped silently.
 * After the start, lines without ``###`` and with a token are events when their
   first six tokens read as integer, integer, integer, finite number, integer,
   finite number; the rest are rejected ('short' below six tokens, else
@@ -17,6 +18,9 @@ Rules, for the lines of one (site_id, session_id) in seq order:
 * ``stop_at_exit`` ignores a session's first line reading 'exit' and all later
   lines.
 
+A session can go on where earlier lines of it ended: ``params`` may carry the
+columns of :data:`RESUME`, its state after those lines.
+
 Every per-line state is a prefix over the session, computed chunk by chunk (see
 :mod:`ratewatch.operators.scan`), so one long session spreads over many tasks.
 """
@@ -25,7 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import BANNER, decode_utf8, event_fields, live_time, tokens
@@ -57,6 +61,10 @@ EVENT_COLUMNS = [
 
 PARAM_COLUMNS = ["B", "W", "T", "M", "save_all", "version"]
 
+# What a session's earlier lines leave behind: how many there were, the run, whether its gate is open and its
+# events have started, and how many it has.
+RESUME = {"s_pos": 0, "s_run": 0, "s_gate": False, "s_started": False, "s_n": 0}
+
 _TRAILING_SPACE = r"(?U)[\s\x1c\x1d\x1e\x1f]+$"
 
 
@@ -64,6 +72,20 @@ def _flag(c: Column) -> Column:
     return F.when(c, F.lit(1)).otherwise(F.lit(0))
 
 
+def with_header_ends(lines: DataFrame, params: DataFrame) -> DataFrame:
+    """Add ``header_end``, the last line number of the header of sessions that also have a start string.
+
+    Few sessions have both; all others find their header by position alone.
+    """
+    both = params.where(F.col("marker").isNotNull() & (F.col("header_lines") > F.col("s_pos"))).select(*S, "header_lines", "s_pos")
+    longest = both.agg(F.max("header_lines")).first()[0]
+    if longest is None:
+        return params.withColumn("header_end", F.lit(None).cast("long"))
+    numbered = lines.select(*S, "seq").join(both, S).distinct().withColumn("no", F.row_number().over(Window.partitionBy(*S).orderBy("seq")))
+    header = numbered.where((F.col("no") <= int(longest)) & (F.col("no") + F.col("s_pos") <= F.col("header_lines")))
+    return params.join(header.groupBy(*S).agg(F.max("seq").alias("header_end")), S, "left")
+
+
 def distinct_lines(lines: DataFrame, params: DataFrame | None, chunk_lines: int) -> DataFrame:
     """Landed lines, one per (site_id, session_id, seq), with session settings.
 
@@ -71,12 +93,14 @@ def distinct_lines(lines: DataFrame, params: DataFrame | None, chunk_lines: int)
     """
     base = lines.select("site_id", "session_id", "seq", "arrival_ts", "line")
     if params is not None:
-        base = base.join(params, S, "left")
+        resumed = params.withColumns({c: F.lit(v) for c, v in RESUME.items() if c not in params.columns})
+        base = base.join(with_header_ends(base, resumed), S, "left")
     else:
-        base = base.withColumns({"marker": F.lit(None).cast("string"), "header_lines": F.lit(0)})
+        base = base.withColumns({"marker": F.lit(None).cast("string"), "header_lines": F.lit(0), "header_end": F.lit(None).cast("long")})
+        base = base.withColumns({c: F.lit(v) for c, v in RESUME.items()})
         for c in ("B", "W", "T", "M", "save_all", "version"):
             base = base.withColumn(c, F.lit(None))
-    base = with_defaults(base)
+    base = with_defaults(base).withColumns({c: F.coalesce(c, F.lit(v)) for c, v in RESUME.items()})
     base = base.withColumn("chunk", F.expr(f"seq div {int(chunk_lines)}"))
     return base.repartition(*S, "chunk").dropDuplicates([*S, "chunk", "seq"])
 
@@ -90,7 +114,7 @@ def line_states(
     """Every distinct line with its run, start state and classification.
 
     Columns: site_id, session_id, seq, chunk, arrival_ts, text, ntok, banner,
-    run_id, pos, kind ('event', 'rejected', 'banner', 'before_start', 'empty',
+    run_id, pos, gate and started (after the line), kind ('event', 'rejected', 'banner', 'before_start', 'empty',
     'after_exit'), reason, n (events only), the six event fields, live_ms and the
     session's parameters.
     """
@@ -101,7 +125,7 @@ def line_states(
         {
             "toks": tokens(F.col("text")),
             "banner": F.col("text").contains(BANNER),
-            "marker_hit": F.col("marker").isNotNull() & F.expr("contains(text, marker)"),
+            "marker_hit": F.coalesce(F.expr("contains(text, marker) AND (header_end IS NULL OR seq > header_end)"), F.lit(False)),
             "is_exit": F.lit(stop_at_exit) & (F.regexp_replace("text", _TRAILING_SPACE, "") == F.lit("exit")),
         }
     ).withColumn("ntok", F.size("toks"))
@@ -109,14 +133,18 @@ def line_states(
     w = scan.chunk_window(S, "chunk", "seq")
     inc, exc = scan.incl(w), scan.excl(w)
 
-    # Pass 1: positions, runs, exit, last banner and last marker before the line.
+    # Pass 1: positions, runs, exit, last banner, and what the gate depends on: the last line that
+    # just opens or closes it, with the number of flips so far.
+    flip, set_gate = F.col("banner") & F.col("marker_hit"), F.col("banner") != F.col("marker_hit")
+    df = df.withColumn("l_flips", F.sum(_flag(flip)).over(inc))
+    gate_set = F.max(F.when(set_gate, F.struct("seq", F.col("marker_hit").alias("open"), F.col("l_flips").alias("flips"))))
     df = df.withColumns(
         {
             "l_pos": F.count(F.lit(1)).over(inc),
             "l_runs": F.sum(_flag(F.col("banner"))).over(inc),
             "l_exit": F.max(_flag(F.col("is_exit"))).over(inc),
             "l_banner": F.max(F.when(F.col("banner"), F.col("seq"))).over(inc),
-            "l_marker": F.max(F.when(F.col("marker_hit"), F.col("seq"))).over(exc),
+            "l_gate": gate_set.over(exc),
         }
     )
     # Each pass is read twice (chunk summary and the join back), so it is
@@ -133,37 +161,40 @@ def line_states(
             F.sum(_flag(F.col("banner"))).alias("c_runs"),
             F.max(_flag(F.col("is_exit"))).alias("c_exit"),
             F.max(F.when(F.col("banner"), F.col("seq"))).alias("c_banner"),
-            F.max(F.when(F.col("marker_hit"), F.col("seq"))).alias("c_marker"),
+            gate_set.alias("c_gate"),
+            F.max("l_flips").alias("c_flips"),
         ],
         {
             "pos_off": F.coalesce(F.sum("c_lines").over(scan.before(co)), F.lit(0)),
             "run_off": F.coalesce(F.sum("c_runs").over(scan.before(co)), F.lit(0)),
             "exit_off": F.coalesce(F.max("c_exit").over(scan.before(co)), F.lit(0)),
             "banner_off": F.max("c_banner").over(scan.before(co)),
-            "marker_off": F.max("c_marker").over(scan.before(co)),
+            "gate_off": F.max(
+                F.when(F.col("c_gate").isNotNull(), F.struct("c_gate.seq", "c_gate.open", (F.col("flips_off") + F.col("c_gate.flips")).alias("flips")))
+            ).over(scan.before(co)),
         },
+        carry_steps=[{"flips_off": F.coalesce(F.sum("c_flips").over(scan.before(co)), F.lit(0))}],
     )
-    last_marker = F.greatest("marker_off", "l_marker")
+    flips = F.col("flips_off") + F.col("l_flips") - _flag(flip)
+    since = flips - F.coalesce(F.col("flips_off") + F.col("l_gate.flips"), F.col("gate_off.flips"), F.lit(0))
+    gate = F.coalesce("l_gate.open", "gate_off.open", "s_gate") != (F.pmod(since, F.lit(2)) == 1)
     df = df.withColumns(
         {
-            "pos": F.col("pos_off") + F.col("l_pos"),
-            "run_id": (F.col("run_off") + F.col("l_runs")).cast("bigint"),
+            "pos": F.col("s_pos") + F.col("pos_off") + F.col("l_pos"),
+            "run_id": (F.col("s_run") + F.col("run_off") + F.col("l_runs")).cast("bigint"),
             "exit_seen": F.greatest("exit_off", "l_exit") > 0,
             "last_banner": F.greatest("banner_off", "l_banner"),
-            "last_marker": last_marker,
+            "gate": gate,
         }
     )
-    gate = F.col("marker").isNull() | (
-        F.col("last_marker").isNotNull()
-        & (F.col("last_banner").isNull() | (F.col("last_marker") >= F.col("last_banner")))
-    )
-    header = F.when(F.col("marker").isNotNull(), F.lit(0)).otherwise(F.col("header_lines"))
+    ready = F.col("marker").isNull() | F.col("gate")
     df = df.withColumn(
-        "cand", gate & (F.col("pos") > header) & ~F.col("exit_seen") & (F.col("ntok") >= 6) & ~F.col("banner")
+        "cand", ready & (F.col("pos") > F.col("header_lines")) & ~F.col("exit_seen") & (F.col("ntok") >= 6) & ~F.col("banner")
     )
+    df = df.withColumn("gate", F.when(F.col("banner") | F.col("marker_hit"), ~F.col("banner") | (F.col("marker_hit") & ~F.col("gate"))).otherwise(F.col("gate")))
     df = df.drop(
-        "l_pos", "l_runs", "l_exit", "l_banner", "l_marker", "c_lines", "c_runs", "c_exit", "c_banner",
-        "c_marker", "pos_off", "run_off", "exit_off", "banner_off", "marker_off", "marker_hit", "is_exit",
+        "l_pos", "l_runs", "l_exit", "l_banner", "l_gate", "l_flips", "c_lines", "c_runs", "c_exit", "c_banner", "c_gate",
+        "c_flips", "pos_off", "run_off", "exit_off", "banner_off", "gate_off", "flips_off", "marker_hit", "is_exit",
     )
 
     # Pass 2: the latest start candidate up to the line; a run has started at a
@@ -178,7 +209,7 @@ def line_states(
         {"cand_off": F.max("c_cand").over(scan.before(co))},
     )
     last_cand = F.greatest("cand_off", "l_cand")
-    started = last_cand.isNotNull() & (F.col("last_banner").isNull() | (last_cand > F.col("last_banner")))
+    started = F.when(F.col("last_banner").isNull(), F.col("s_started") | last_cand.isNotNull()).otherwise(F.coalesce(last_cand > F.col("last_banner"), F.lit(False)))
     fields = event_fields(F.col("toks"))
     parse_ok = F.lit(True)
     for c in fields.values():
@@ -197,7 +228,7 @@ def line_states(
         "reason",
         F.when(F.col("kind") == "rejected", F.when(F.col("ntok") < 6, F.lit("short")).otherwise(F.lit("bad_value"))),
     )
-    df = df.drop("l_cand", "c_cand", "cand_off", "cand", "parse_ok", "toks", "last_marker")
+    df = df.drop("l_cand", "c_cand", "cand_off", "cand", "parse_ok", "toks")
 
     # Pass 3: n counts a run's events; it restarts after every banner.
     is_event = F.col("kind") == "event"
@@ -225,11 +256,12 @@ def line_states(
         ],
     )
     n = F.when(F.col("l_lb").isNotNull(), F.col("l_ev") - F.col("l_lb.e")).otherwise(F.col("nin") + F.col("l_ev"))
+    n += F.when(F.col("last_banner").isNull(), F.col("s_n")).otherwise(0)
     df = df.withColumn("n", F.when(is_event, n.cast("bigint")))
     df = df.withColumn("live_ms", live_time(F.col("arduino_time"), F.col("dead_time")))
     # Not materialized: its readers (the rate pass, reject and line reports) are
     # few, and the rate table itself is written once.
-    return df.drop("l_ev", "l_lb", "c_ev", "c_lb", "ec_incl", "lbc", "nin", "started", "exit_seen", "last_banner")
+    return df.drop("l_ev", "l_lb", "c_ev", "c_lb", "ec_incl", "lbc", "nin", "exit_seen", "last_banner")
 
 
 @dataclass(frozen=True)

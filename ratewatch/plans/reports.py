@@ -7,7 +7,7 @@ session or run (per-run orderings come from the chunked rate pass).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewatch import config
@@ -113,13 +113,18 @@ def unmatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_row.unionByName(no_site)
 
 
+def closes_block() -> Column:
+    """Whether a row of the rate table is the last event of a complete block, whatever its median."""
+    return F.col("block_complete") & (F.col("slot") == F.col("B") - 1)
+
+
 def _run_stats(d: Detection) -> DataFrame:
-    rt = d.rate_table
+    rt = d.rate_table.withColumn("closing", closes_block())
     return rt.groupBy(*K).agg(
         F.max("n").alias("n_events"),
-        F.count_if(F.col("block_median").isNotNull()).alias("n_blocks"),
-        F.max_by("block_median", F.when(F.col("block_median").isNotNull(), F.col("n"))).alias("last_median_f"),
-        F.max(F.when(F.col("block_median").isNotNull(), F.col("block"))).alias("last_block"),
+        F.count_if("closing").alias("n_blocks"),
+        F.max(F.when(F.col("closing"), F.struct("n", "block_median"))).getField("block_median").alias("last_median_f"),
+        F.max(F.when(F.col("closing"), F.col("block"))).alias("last_block"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
         F.first("B").alias("B"),
@@ -392,7 +397,7 @@ def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*S, "seq", F.lit("reboot").alias("activity"), F.lit(None).cast("string").alias("value"))
     )
     rejected = d.ingested.rejected.select(*S, "seq", F.lit("rejected").alias("activity"), F.col("reason").alias("value"))
-    closing = rt.where(F.col("block_median").isNotNull())
+    closing = rt.where(closes_block())
     median = closing.select(*S, "seq", F.lit("median").alias("activity"), plain_number(F.col("block_median"), True).alias("value"))
     exceeded = closing.where(F.col("block_median") > F.col("M")).select(
         *S, "seq", F.lit("exceeded").alias("activity"), plain_number(F.col("block_median"), True).alias("value")
@@ -417,7 +422,7 @@ def manifest_table(d: Detection) -> DataFrame:
     chunked by last_n so a long session is numbered by many tasks.
     """
     rt = d.rate_table
-    blocks = rt.where(F.col("block_median").isNotNull() & F.col("save_all")).select(
+    blocks = rt.where(closes_block() & F.col("save_all")).select(
         *K, F.lit("all").alias("kind"), F.col("n").alias("last_n"), "arrival_ts", "mid_event", F.lit(1).alias("rank"),
         "B",
     )

@@ -41,7 +41,6 @@ def ingest_session(lines, st: Settings, stop_at_exit=False):
     run_id, pos, n = 0, 0, 0
     gate = st.marker is None
     started = False
-    header = 0 if st.marker is not None else st.header
     for seq, text, arrival in lines:
         pos += 1
         if stop_at_exit and text.rstrip() == "exit":
@@ -51,14 +50,15 @@ def ingest_session(lines, st: Settings, stop_at_exit=False):
             run_id += 1
             n = 0
             started = False
-            gate = st.marker is None or st.marker in text
+            if st.marker is not None and pos > st.header:
+                gate = st.marker in text and not gate
             continue
         if not started:
             if not gate:
-                if st.marker in text:
+                if st.marker in text and pos > st.header:
                     gate = True
                 continue
-            if pos <= header or len(toks) < 6:
+            if pos <= st.header or len(toks) < 6:
                 continue
             started = True
         if not toks:
