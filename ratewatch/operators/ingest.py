@@ -77,6 +77,7 @@ def with_header_ends(lines: DataFrame, params: DataFrame) -> DataFrame:
 
     Few sessions have both; all others find their header by position alone.
     """
+    params = params.withColumn("s_pos", F.coalesce("s_pos", F.lit(0)))
     both = params.where(F.col("marker").isNotNull() & (F.col("header_lines") > F.col("s_pos"))).select(*S, "header_lines", "s_pos")
     longest = both.agg(F.max("header_lines")).first()[0]
     if longest is None:

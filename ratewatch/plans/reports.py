@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewatch import config
 from ratewatch.functions.columns import buffer_file_name, plain_number, seconds_between, session_name, truncate_ms
-from ratewatch.operators import scan
+from ratewatch.operators import landing, scan
 from ratewatch.params import STATUS_EXCEEDED, STATUS_NORMAL
 from ratewatch.plans.detection import Detection
 from ratewatch.sources import tables
@@ -53,26 +53,9 @@ def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Landing-time bucket for the late-line scan, in microseconds (one hour).
-LATE_BUCKET_US = 3_600_000_000
-
-
-def late_lines(spark: SparkSession, data_dir: str, bucket_us: int = LATE_BUCKET_US) -> DataFrame:
-    """Lines that landed after a later line of their session had already landed.
-
-    The running maximum of seq in landing order is a chunked prefix scan over
-    landing-time buckets, so a busy session spreads over many tasks.
-    """
-    lines = tables.detector_lines(spark, data_dir)
-    first = lines.groupBy(*S, "seq").agg(F.min("landed_ts").alias("landed_ts"), F.first("arrival_ts").alias("arrival_ts"))
-    first = first.withColumns(
-        {"landed_us": F.unix_micros("landed_ts"), "bucket": F.expr(f"unix_micros(landed_ts) div {int(bucket_us)}")}
-    ).repartition(*S, "bucket")
-    w = Window.partitionBy(*S, "bucket").orderBy("landed_us").rangeBetween(Window.unboundedPreceding, -1)
-    df = first.withColumn("l_max", F.max("seq").over(w))
-    co = scan.chunk_order(S, "bucket")
-    df = scan.add_carry(df, S, "bucket", [F.max("seq").alias("c_max")], {"max_off": F.max("c_max").over(scan.before(co))})
-    df = df.withColumn("max_seq_before", F.greatest("max_off", "l_max"))
+def late_lines(spark: SparkSession, data_dir: str, bucket_us: int = landing.LANDING_BUCKET_US) -> DataFrame:
+    """Lines that landed after a later line of their session had already landed."""
+    df = landing.in_landing_order(landing.first_landings(tables.detector_lines(spark, data_dir)), bucket_us)
     return df.where(F.col("max_seq_before") > F.col("seq")).select(
         *S, "seq", "landed_ts", "max_seq_before", seconds_between(F.col("landed_ts"), F.col("arrival_ts")).alias("delay_s")
     )
@@ -324,8 +307,7 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = tables.detector_lines(spark, data_dir)
-    first = lines.groupBy(*S, "seq").agg(F.min("landed_ts").alias("landed_ts"), F.first("arrival_ts", True).alias("arrival_ts"))
+    first = landing.first_landings(tables.detector_lines(spark, data_dir))
     first = first.where(F.col("arrival_ts").isNotNull()).withColumn(
         "delay_s", seconds_between(F.col("landed_ts"), F.col("arrival_ts"))
     )
@@ -462,7 +444,7 @@ HAVING count(*) > 1
 
 LATE_LINES_SQL = """
 WITH first AS (
-  SELECT site_id, session_id, seq, min(landed_ts) AS landed_ts, any_value(arrival_ts) AS arrival_ts
+  SELECT site_id, session_id, seq, min(landed_ts) AS landed_ts, arg_min_null(arrival_ts, landed_ts) AS arrival_ts
   FROM detector_lines GROUP BY site_id, session_id, seq
 ), ranked AS (
   SELECT *, max(seq) OVER (PARTITION BY site_id, session_id ORDER BY landed_ts

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewatch.config import fresh_work_path
 
 
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a table that the calling job wrote itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class WorkTables:
     def __init__(self, spark: SparkSession, job: str) -> None:
         self.spark = spark
@@ -29,10 +35,13 @@ class WorkTables:
         """Remove tables that this job wrote and no longer reads."""
         for name in names:
             if name in self._written:
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                remove_table(self.spark, f"{self.folder}/{name}")
                 self._written.discard(name)
 
+    def close(self) -> None:
+        """Remove all tables of this job, once its results are written elsewhere."""
+        self.drop(*tuple(self._written))
+
     def finish(self, df: DataFrame) -> DataFrame:
         """Write the job's result, remove all its other tables, and return the result's reader."""
         others = tuple(self._written)
