@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewatch import config
 from ratewatch.functions.columns import parse_comp_time
-from ratewatch.operators import rates, scan
+from ratewatch.operators import anomalies, rates, scan
 from ratewatch.params import DEFAULTS
 from ratewatch.sources import tables
 
@@ -52,7 +52,12 @@ def _lines(files: DataFrame) -> DataFrame:
 
 def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row of every archived file, typed; repeats across files stay."""
-    rows = _lines(archive_files(spark, data_dir)).where(F.col("pos") >= 2)
+    return events_of(archive_files(spark, data_dir))
+
+
+def events_of(files: DataFrame) -> DataFrame:
+    """The typed data rows of buffer files with their path parts."""
+    rows = _lines(files).where(F.col("pos") >= 2)
     f = F.split("text", ",", -1)
 
     def field(i: int, to: str):
@@ -82,7 +87,10 @@ def load_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata line of each file, in the current (7 fields) or old (5 fields) form."""
-    files = archive_files(spark, data_dir)
+    return metadata_of(archive_files(spark, data_dir))
+
+
+def metadata_of(files: DataFrame) -> DataFrame:
     lines = F.expr("filter(transform(split(content, '\\n', -1), x -> regexp_replace(x, '\\r$', '')), x -> x != '')")
     df = files.select(*FOLDER, "path", lines.alias("lines"))
     meta = F.transform(F.split(F.try_element_at("lines", F.lit(1)), ",", -1), lambda x: F.trim(x))
@@ -328,6 +336,47 @@ def verify_archived_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("site_id", "session_id", "clock", "n_rates", "n_rate_match", "n_medians", "n_median_match")
 
 
+# Rows of a run per chunk when its complete rows are numbered.
+COMPLETE_CHUNK_ROWS = 1 << 20
+
+
+def complete_rows(rec: DataFrame, chunk_rows: int = COMPLETE_CHUNK_ROWS) -> DataFrame:
+    """Recovered rows with an event number and both clocks, with ``n`` counting them alone from 1 in each run."""
+    keys = ["site_id", "session_id", "run_no"]
+    df = rec.where("event IS NOT NULL AND arduino_time IS NOT NULL AND dead_time IS NOT NULL")
+    df = df.withColumn("chunk", F.expr(f"n div {int(chunk_rows)}")).repartition(*keys, "chunk")
+    df = df.withColumn("own_n", F.row_number().over(scan.chunk_window(keys, "chunk", "n")))
+    before = scan.before(scan.chunk_order(keys, "chunk"))
+    df = scan.add_carry(df, keys, "chunk", [F.count("*").alias("c_n")], {"off": F.coalesce(F.sum("c_n").over(before), F.lit(0))})
+    return df.withColumn("n", F.col("off") + F.col("own_n")).drop("own_n", "c_n", "off", "chunk")
+
+
+def redetect_archive(spark: SparkSession, data_dir: str, chunk_rows: int = COMPLETE_CHUNK_ROWS) -> DataFrame:
+    """Anomalies found anew in archived blocks, for sessions whose raw lines are gone.
+
+    A session's settings are those of its first file. Stored rates play no part.
+    """
+    first = file_metadata(spark, data_dir).where("kind = 'all'").groupBy("site_id", "session_id")
+    settings = first.agg(F.min_by(F.struct("B", "W", "T"), F.col("path")).alias("s"))
+    settings = settings.select(
+        "site_id", "session_id", F.coalesce("s.B", F.lit(DEFAULTS.buff_size)).alias("B"),
+        F.coalesce("s.W", F.lit(DEFAULTS.window_size)).alias("W"), F.coalesce("s.T", F.lit(DEFAULTS.anomaly_threshold)).alias("T"),
+    )
+    rows = complete_rows(run_recovery(spark, data_dir), chunk_rows).join(settings, ["site_id", "session_id"])
+    events = rows.select(
+        "site_id", "session_id", F.col("run_no").alias("run_id"), "n", F.col("n").alias("seq"), "event", "arduino_time",
+        (F.col("arduino_time") - F.col("dead_time")).alias("live_ms"), F.col("time").alias("arrival_ts"), "path", "B", "W", "T",
+        F.lit(DEFAULTS.max_median_frequency).alias("M"), F.lit(True).alias("save_all"),
+    )
+    rt = rates.rates(events, rates.param_values(settings))
+    trigger = rt.select("site_id", "session_id", "run_id", F.col("n").alias("trigger_n"), "path")
+    kept = anomalies.kept_triggers(rt).join(trigger, ["site_id", "session_id", "run_id", "trigger_n"])
+    return kept.select(
+        "site_id", "session_id", F.col("run_id").alias("run_no"), "trigger_n", "path", "centre_event",
+        F.col("centre_ts").alias("centre_time"), "direction", "centre_f", "baseline_f",
+    )
+
+
 def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = file_metadata(spark, data_dir)
     return meta.where(F.col("B").isNull() | (F.col("n_rows") != F.col("B"))).select(

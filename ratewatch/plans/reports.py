@@ -433,6 +433,37 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_table(Detection(spark, data_dir)).select(*K, "kind", "last_n", "save_no", "file_name")
 
 
+def pulse_height_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each session's pulse heights have moved from those of the site's session before it.
+
+    ``distance`` is the largest difference between the two cumulative distributions,
+    0 for equal ones and 1 for such without overlap. All of it comes from the counts of
+    each pulse height, so no session's events are gathered.
+    """
+    counts = Detection(spark, data_dir).events.groupBy(*S, "adc").agg(F.count("*").alias("c"))
+    counts = scan.materialize(counts)
+    order = Window.partitionBy("site_id").orderBy("session_id")
+    sessions = counts.groupBy(*S).agg(F.sum("c").alias("n_events"))
+    sessions = sessions.withColumns({"previous_session_id": F.lag("session_id").over(order), "previous_n_events": F.lag("n_events").over(order)})
+    sessions = sessions.where("previous_session_id IS NOT NULL")
+    now = sessions.join(counts, S).select(*sessions.columns, "adc", F.col("c").alias("new"), F.lit(0).alias("old"))
+    previous = counts.withColumnRenamed("session_id", "previous_session_id")
+    then = sessions.join(previous, ["site_id", "previous_session_id"]).select(*sessions.columns, "adc", F.lit(0).alias("new"), F.col("c").alias("old"))
+    both = now.unionByName(then).groupBy(*sessions.columns, "adc").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    w = scan.incl(Window.partitionBy(*S).orderBy("adc"))
+    both = both.withColumns({"new": F.sum("new").over(w), "old": F.sum("old").over(w)})
+
+    def median(up_to: str, n: str) -> Column:
+        """The mean of the two middle values, which are one for an odd count."""
+        middle = [F.min(F.when(2 * F.col(up_to) >= F.col(n) + k, F.col("adc"))) for k in (0, 1)]
+        return (middle[0] + middle[1]) / 2.0
+
+    shares = F.col("new") / F.col("n_events") - F.col("old") / F.col("previous_n_events")
+    return both.groupBy(*sessions.columns).agg(
+        F.max(F.abs(shares)).alias("distance"), (median("new", "n_events") - median("old", "previous_n_events")).alias("median_shift")
+    ).select(*S, "previous_session_id", "n_events", "previous_n_events", "distance", "median_shift")
+
+
 # The expected result as DuckDB SQL over the landed tables, used by the tests.
 REDELIVERED_LINES_SQL = """
 SELECT site_id, session_id, seq, count(*) AS copies, min(landed_ts) AS first_landed,

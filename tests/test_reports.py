@@ -105,3 +105,18 @@ def test_archived_live_rates_recompute_exactly(spark, data_root):
     for r in rows:
         assert r.n_rate_match == r.n_rates
         assert r.n_median_match == r.n_medians
+
+
+def test_pulse_height_drift(spark, events):
+    folder, ev = events
+    heights = {key: np.sort(g["adc"].to_numpy()) for key, g in ev.groupby(["site_id", "session_id"])}
+    want = {}
+    for (site, session), new in heights.items():
+        earlier = [name for s, name in heights if s == site and name < session]
+        if earlier:
+            old = heights[site, max(earlier)]
+            at = np.union1d(new, old)
+            share = lambda x: np.searchsorted(x, at, side="right") / len(x)
+            want[site, session] = (max(earlier), len(new), len(old), pytest.approx(abs(share(new) - share(old)).max()), np.median(new) - np.median(old))
+    got = {(r.site_id, r.session_id): tuple(r)[2:] for r in reports.pulse_height_drift(spark, folder).collect()}
+    assert want and got == want
