@@ -87,6 +87,27 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
 
 
+VERSIONS = StructType().add("batch", "string").add("version", "long")
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The latest complete rows that ``write_version`` stored at ``path``, None if there are none yet."""
+    latest = read_rows(spark, f"{path}/_log/versions", VERSIONS).agg(F.max(F.struct("version", "batch")).alias("v")).first().v
+    return None if latest is None else spark.read.schema(schema).parquet(f"{path}/{latest.batch}")
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Replace all rows of the table at ``path``. Readers keep the old ones until the new ones are complete."""
+    batch = str(uuid.uuid4())
+    df.write.parquet(f"{path}/{batch}")
+    _log_version(df.sparkSession, path, batch)
+
+
+def _log_version(spark: SparkSession, path: str, batch: str) -> None:
+    last = read_rows(spark, f"{path}/_log/versions", VERSIONS).agg(F.max("version")).first()[0] or 0
+    spark.createDataFrame([(batch, last + 1)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/_log/versions")
+
+
 def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder and read it back, so that its source may be overwritten."""
     path = config.fresh_work_path(spark, name)
