@@ -287,8 +287,11 @@ def _close(a, b):
     return (a.isNull() & b.isNull()) | (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
 
 
-def verify_archived_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute 'all' archive rates and medians on both clocks and count agreements."""
+def verify_archived_rates(spark: SparkSession, data_dir: str, ceiling: float = DEFAULTS.max_median_frequency) -> DataFrame:
+    """Recompute 'all' archive rates and medians on both clocks and count agreements.
+
+    Files carry no ceiling for medians; a stored median is absent above ``ceiling``.
+    """
     rec = run_recovery(spark, data_dir)
     meta = file_metadata(spark, data_dir).select("path", "B", "W")
     ev = rec.join(meta, "path", "left").select(
@@ -303,7 +306,7 @@ def verify_archived_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("B", F.lit(DEFAULTS.buff_size)).alias("B"),
         F.coalesce("W", F.lit(DEFAULTS.window_size)).alias("W"),
         F.lit(0.0).alias("T"),
-        F.lit(DEFAULTS.max_median_frequency).alias("M"),
+        F.lit(ceiling).alias("M"),
         F.col("win_f").alias("stored_win_f"),
         F.col("median_f").alias("stored_median_f"),
     )
@@ -322,7 +325,6 @@ def verify_archived_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                 "block_median",
                 F.when((F.col("slot") == F.col("B") - 1) & F.col("block_complete"), F.percentile(padded, F.lit(0.5)).over(wb)),
             )
-        # Files carry no ceiling; a stored median is absent above the default one.
         median_f = F.when(F.col("block_median") <= F.col("M"), F.col("block_median"))
         stats = r.groupBy("site_id", "session_id").agg(
             F.count(F.lit(1)).alias("n_rates"),

@@ -356,7 +356,7 @@ def multi_window_anomalies(spark: SparkSession, data_dir: str, pairs=DEFAULT_WIN
     out = None
     for w, t in pairs:
         variant = ev.withColumns({"W": F.lit(int(w)), "T": F.lit(float(t))})
-        rt = rates.rate_table(variant, [(b, int(w)) for b in blocks], d.chunk_events)
+        rt = rates.rates(variant, [(b, int(w)) for b in blocks], d.chunk_events)
         kept = anomalies.kept_triggers(rt).select(
             *K, F.lit(int(w)).alias("W"), F.lit(float(t)).alias("T"), "trigger_n", "centre_event", "direction",
             "centre_f", "baseline_f",

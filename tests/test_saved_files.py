@@ -94,3 +94,20 @@ def test_detection_from_archived_blocks(spark, data_root, chunk_rows):
             want[site, session, run, n] = (found[n - 1].path, middle.event, middle.time, direction, pytest.approx(centre), pytest.approx(baseline))
     got = archive.redetect_archive(spark, folder, chunk_rows).collect()
     assert want and {(r.site_id, r.session_id, r.run_no, r.trigger_n): tuple(r)[4:] for r in got} == want
+
+
+def test_new_archive_file_that_disagrees_with_loaded_ones(spark, tmp_path):
+    types = [("path", pa.string()), ("modified_ts", pa.timestamp("us", tz="UTC")), ("length", pa.int64()), ("content", pa.string())]
+
+    def load(names):
+        """Made-up files with one row each; their thresholds are in their names."""
+        rows = []
+        for name in names:
+            text = f"0.3.4,s,1,1,{name},1,2024-01-01 00:00:00+00:00\n{HEADER}\n20240101 000000.000,1,5,300,30.5,1,20.5,,\n"
+            rows.append({"path": f"/a/s/all/{name}.csv", "modified_ts": None, "length": len(text), "content": text})
+        pq.write_table(pa.Table.from_pylist(rows, schema=pa.schema(types)), tmp_path / "archive_files.parquet")
+        return sinks.migrate_archive(spark, str(tmp_path), target=str(tmp_path / "target")).count()
+
+    assert load(["2.0"]) == 1 and load(["2.0", "3.0"]) == 2 and load(["2.0", "3.0"]) == 2
+    conflicts = spark.read.parquet(str(tmp_path / "target" / "conflicts")).collect()
+    assert [(r.site_id, r.session_id, r.kind, r.n_files) for r in conflicts] == [("a", "s", "all", 2)]
