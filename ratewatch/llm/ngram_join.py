@@ -9,10 +9,12 @@ inverted lists.
 2. Shingles have one global order, rare ones first. A similar pair shares a
    shingle among the first quarter of both sets, so only those go into the
    shuffled index; lists of one class are dropped.
-3. Classes that meet in a list are searched in blocks. Within a block the
-   short lists of a query are merged and counted, and the candidates left are
-   probed in its long lists by binary search (DivideSkip).
-4. Links become components.
+3. Classes that meet in a list share a block. Small bitmaps of their sets bound
+   what two of them can have in common, so classes that only share a passage
+   leave the block before any full set is sent there.
+4. Within a block the short lists of a query are merged and counted, and the
+   candidates left are probed in its long lists by binary search (DivideSkip).
+5. Links become components.
 
 The order of shingles only steers how much is compared, never the result: it
 puts the most frequent ``ORDERED_SHINGLES`` shingles of the corpus last.
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewatch.llm.components import connected_components
@@ -43,6 +45,8 @@ SIMILARITY = 75
 ORDERED_SHINGLES = 1 << 18
 # Classes searched together in one task; larger groups are searched block against block.
 BLOCK_CLASSES = 2000
+# Shingles of all sets in one block, which bound its memory at eight bytes each.
+BLOCK_SHINGLES = 2_000_000
 
 
 def _class_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -192,6 +196,76 @@ def _spanning(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle by its last binary digits: two to four bits a shingle, at least 64."""
+    width = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    bits = np.zeros(width, dtype=bool)
+    bits[shingles & np.uint64(width - 1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def may_link(sizes: np.ndarray, bitmaps: list[np.ndarray], queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets of a block can link with a query, and which queries with any set, by their bitmaps.
+
+    Each bit of one set that the other lacks stands for a shingle that they do not share.
+    """
+    widths = np.array([len(b) for b in bitmaps])
+    asked, given = np.zeros(len(sizes), dtype=bool), np.zeros(len(sizes), dtype=bool)
+    members = {w: np.flatnonzero(widths == w) for w in np.unique(widths).tolist()}
+    tables = {w: np.stack([bitmaps[i] for i in at]) for w, at in members.items()}
+
+    def halved(bits: np.ndarray) -> np.ndarray:
+        half = bits.shape[-1] // 2
+        return bits[..., :half] | bits[..., half:]
+
+    for w in members:
+        # Sets that can link differ in size by a third at most, so in width by one step at most.
+        for other in (v for v in (w // 2, w, 2 * w) if v in members):
+            at = members[other]
+            table = halved(tables[other]) if other > w else tables[other]
+            for q in members[w][queries[members[w]]]:
+                fits = np.flatnonzero((100 * np.minimum(sizes[at], sizes[q]) >= SIMILARITY * np.maximum(sizes[at], sizes[q])) & (at != q))
+                if not len(fits):
+                    continue
+                own = halved(bitmaps[q]) if other < w else bitmaps[q]
+                needed = -(-SIMILARITY * (sizes[at[fits]] + sizes[q]) // (100 + SIMILARITY))
+                found = at[fits[sizes[q] - np.bitwise_count(own & ~table[fits]).sum(axis=1, dtype=np.int64) >= needed]]
+                asked[q] |= len(found) > 0
+                given[found] = True
+    return asked, given
+
+
+def screen_blocks(members: DataFrame) -> DataFrame:
+    """The rows (block, class, is_query) that may take part in a link; ``members`` also has n and bits."""
+
+    def screen(batches):
+        def flush(block, rows):
+            queries = np.array([r[1] for r in rows], dtype=bool)
+            if len(rows) < 2 or not queries.any():
+                return []
+            asked, given = may_link(np.array([r[2] for r in rows]), [r[3] for r in rows], queries)
+            return [(block, rows[i][0], bool(asked[i])) for i in np.flatnonzero(asked | given)]
+
+        block, rows, kept = None, [], []
+        for batch in batches:
+            bits = batch.column(4)
+            for i, (b, *row) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(4)))):
+                if b != block:
+                    kept += flush(block, rows)
+                    block, rows = b, []
+                rows.append((*row, np.frombuffer(bits[i].as_py(), dtype=np.uint64)))
+            yield _batch(kept)
+            kept = []
+        yield _batch(kept + flush(block, rows))
+
+    def _batch(rows):
+        types = (pa.int64(), pa.int64(), pa.bool_())
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], ["block", "class", "is_query"])
+
+    rows = members.select("block", "class", "is_query", "n", "bits")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(screen, "block long, class long, is_query boolean")
+
+
 def search_blocks(members: DataFrame) -> DataFrame:
     """Links (a, b) found in each block; ``members`` has (block, class, is_query, shingles)."""
 
@@ -203,11 +277,12 @@ def search_blocks(members: DataFrame) -> DataFrame:
 
         block, rows, links = None, [], []
         for batch in batches:
-            for b, c, q, s in zip(*(batch.column(k).to_pylist() for k in range(4))):
+            sets = batch.column(3)
+            for i, (b, c, q) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(3)))):
                 if b != block:
                     links += flush(rows)
                     block, rows = b, []
-                rows.append((c, q, np.frombuffer(s, dtype=np.uint64)))
+                rows.append((c, q, np.frombuffer(sets[i].as_py(), dtype=np.uint64)))
             if len(links) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
                 links = []
@@ -222,16 +297,17 @@ def _blocks(lists: DataFrame, work: WorkTables) -> DataFrame:
     """(block, class, is_query): every class beside all classes it meets in a list.
 
     A class belongs to the block of the smallest class in its lists. A block of
-    more than BLOCK_CLASSES classes is cut into parts, and each part of its
-    queries meets each part of its members in a block of its own.
+    more than BLOCK_CLASSES classes or BLOCK_SHINGLES shingles is cut into parts,
+    and each part of its queries meets each part of its members in a block of its own.
     """
     heads = lists.groupBy("shingle", "band").agg(F.min("class").alias("head"), F.max("class").alias("tail")).where("head <> tail")
     lists = work.write(lists.join(heads.drop("tail"), ["shingle", "band"]), "lists")
-    hubs = work.write(lists.groupBy("class").agg(F.min("head").alias("hub")), "hubs")
-    reached = lists.join(hubs, "class").select("shingle", "band", "hub").distinct()
+    hubs = work.write(lists.groupBy("class").agg(F.min("head").alias("hub"), F.max("n").alias("n")), "hubs")
+    reached = lists.join(hubs.drop("n"), "class").select("shingle", "band", "hub").distinct()
     members = lists.select("shingle", "band", "class").join(reached, ["shingle", "band"]).select("hub", "class").distinct()
-    members = work.write(members.join(hubs.withColumnRenamed("hub", "own"), "class").select("hub", "class", (F.col("own") == F.col("hub")).alias("is_query")), "members")
-    sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("parts"))
+    members = work.write(members.join(hubs.withColumnRenamed("hub", "own"), "class").select("hub", "class", "n", (F.col("own") == F.col("hub")).alias("is_query")), "members")
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+    sizes = members.groupBy("hub").agg(parts.cast("int").alias("parts"))
     members = members.join(sizes, "hub")
     part = F.pmod(F.xxhash64("class"), "parts").cast("int")
     whole = members.where("parts = 1").select(F.xxhash64("hub").alias("block"), "class", "is_query")
@@ -254,12 +330,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     postings = work.write(_shared(postings), "postings")
     # Partners differ in size by a third at most: they share one of two neighbouring size bands.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / SIMILARITY))
-    blocks = work.write(_blocks(postings.select("shingle", "class", F.explode(F.array(band, band + 1)).alias("band")), work), "blocks")
+    blocks = work.write(_blocks(postings.select("shingle", "class", "n", F.explode(F.array(band, band + 1)).alias("band")), work), "blocks")
 
     first = classes.where("class >= 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     needed = work.write(blocks.select("class").distinct().join(first, "class"), "needed")
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(needed), "doc_id")
-    sets = map_arrow(texts.select("class", "text"), _set_rows, "class long, shingles binary")
+    bitmaps = map_arrow(_texts_of(docs, needed), _bitmap_rows, "class long, n long, bits binary")
+    blocks = work.write(screen_blocks(blocks.join(bitmaps, "class")), "screened")
+    needed = work.write(blocks.select("class").distinct().join(first, "class"), "searched")
+    sets = map_arrow(_texts_of(docs, needed), _set_rows, "class long, shingles binary")
     links = search_blocks(blocks.join(sets, "class"))
     groups = connected_components(links, work)
 
@@ -272,9 +350,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """Entries of the lists that hold at least two classes."""
-    heads = postings.groupBy("shingle").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo <> hi").select("shingle")
-    return postings.join(heads, "shingle").distinct()
+    """Entries of the lists that hold at least two classes, from one shuffle; a few may occur twice."""
+    lists = Window.partitionBy("shingle").orderBy("class")
+    near = postings.select("*", F.lag("class").over(lists).alias("before"), F.lead("class").over(lists).alias("after"))
+    return near.where("before <> class or after <> class").drop("before", "after")
+
+
+def _texts_of(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """(class, text) of the documents that stand for their class."""
+    return docs.select("doc_id", "text").join(broadcast_if_small(needed), "doc_id").select("class", "text")
+
+
+def _bitmap_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    classes = batch.column("class")
+    for first, shingles, bounds in shingle_sets(batch.column("text"), SHINGLE_WORDS):
+        bits = [bitmap(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        yield {"class": classes.slice(first, len(bounds) - 1), "n": np.diff(bounds), "bits": bits}
 
 
 def _set_rows(batch: pa.RecordBatch) -> Iterator[dict]:

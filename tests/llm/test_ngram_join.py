@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ratewatch.llm import ngram_join
@@ -68,3 +69,18 @@ def test_landed_documents_and_empty_table(spark, data_root):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     assert found(docs.withColumnRenamed("source", "class")) == all_pairs(rows)
     assert found(docs.limit(0)) == {}
+
+
+def test_bitmaps_keep_every_link():
+    rng = np.random.default_rng(3)
+    base = [rng.integers(0, 1 << 63, rng.choice([1, 3, 40, 300, 700])).astype(np.uint64) for _ in range(12)]
+    sets = base + [np.concatenate([b[: int(len(b) * share)], rng.integers(0, 1 << 63, len(b) // 9).astype(np.uint64)]) for b in base for share in (0.3, 0.8, 0.9, 1)]
+    sets = [np.unique(s) for s in sets if len(s)]
+    queries = rng.random(len(sets)) < 0.6
+    asked, given = ngram_join.may_link(np.array([len(s) for s in sets]), [np.frombuffer(ngram_join.bitmap(s), np.uint64) for s in sets], queries)
+    links = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))
+    for i in np.flatnonzero(queries):
+        partners = [k for k in range(len(sets)) if k != i and links(sets[i], sets[k])]
+        assert not partners or (asked[i] and given[partners].all())
+    # Sets that share a third of their shingles at most leave the block.
+    assert not (asked | given).all()
