@@ -23,6 +23,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +38,9 @@ END_TOKEN = 0
 BUCKET_PIECES = 200_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Every document's tokens with an end token, cut into pieces of at most ``capacity``."""
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def pieces(batch: pa.RecordBatch) -> Iterator[dict]:
         encoder, rows = word_tokenizer(tokenizer), []
@@ -47,11 +49,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
             ids = encoder.encode(text) + END_TOKEN.to_bytes(4, "little")
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]
-                rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-        columns = list(zip(*rows)) or [()] * 5
-        yield dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), columns))
+                rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<i4") if with_ids else None))
+        columns = list(zip(*rows)) or [()] * 6
+        yield dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "ids"), columns))
 
-    return map_arrow(docs.select("doc_id", "text"), pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return map_arrow(docs.select("doc_id", "text"), pieces, schema)
 
 
 Pattern = tuple[tuple[int, int], ...]  # (length, pieces of that length) in one sequence
@@ -135,11 +137,11 @@ def places(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, i
     return rows
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece with its sequence and the place in it; a written table."""
+def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+    """One row per piece with its sequence, the place in it and, if asked for, its token ids; a written table."""
     spark = docs.sparkSession
     work = WorkTables(spark, "packing")
-    pieces = work.write(token_pieces(docs, tokenizer, capacity), "pieces")
+    pieces = work.write(token_pieces(docs, tokenizer, capacity, with_ids), "pieces")
     # At most ``capacity`` rows reach the driver.
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = spark.createDataFrame(
@@ -159,6 +161,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> Da
             "doc_id", "piece", "start", "length", "ids_crc32",
             (F.col("first_sequence") + F.floor(turn / F.col("each"))).alias("sequence_id"),
             (F.col("first_offset") + turn % F.col("each") * F.col("length")).alias("offset"),
+            *["ids"] * with_ids,
         )
     )
 

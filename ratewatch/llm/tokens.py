@@ -13,9 +13,12 @@ import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
-# Words, and parts of words, whose ids a process keeps; each cache starts anew beyond that.
+# Words, and parts of words, whose ids a process keeps. A full cache goes on with its first
+# KEPT_WORDS: frequent words come early, and most later ones are never seen again.
 CACHED_WORDS = 200_000
+KEPT_WORDS = 60_000
 # Words that go through the tokenizer at once; its output takes about 1 KB a word.
 BATCH_WORDS = 10_000
 # Longer texts are encoded in parts that end at a space.
@@ -48,8 +51,8 @@ class WordTokenizer:
     def _add(self, words: set[str]) -> None:
         new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""}
-            new = words - {""}
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
+            new = words.difference(self.known)
         split = {word: stem_and_end(word) for word in new}
         self._add_parts({part for both in split.values() for part in both})
         ids = self.known_parts
@@ -58,8 +61,8 @@ class WordTokenizer:
     def _add_parts(self, parts: set[str]) -> None:
         new = list(parts.difference(self.known_parts))
         if len(self.known_parts) + len(new) > CACHED_WORDS:
-            self.known_parts = {"": b""}
-            new = list(parts - {""})
+            self.known_parts = dict(islice(self.known_parts.items(), KEPT_WORDS))
+            new = list(parts.difference(self.known_parts))
         for at in range(0, len(new), BATCH_WORDS):
             some = new[at : at + BATCH_WORDS]
             for part, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):

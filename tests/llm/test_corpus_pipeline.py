@@ -1,6 +1,11 @@
-"""Stages keep every clean document, whatever its id."""
+"""Stages keep every clean document, whatever its id, and sequences hold the tokens of the cleaned texts."""
+
+import os
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ratewatch.llm.tokens import default_tokenizer
 
 
 def test_null_and_repeated_ids(spark, tmp_path):
@@ -11,3 +16,17 @@ def test_null_and_repeated_ids(spark, tmp_path):
     kept = lambda stage: sorted(r.component_id for r in stage(spark, docs, str(tmp_path)).collect())
     assert kept(corpus_pipeline.keep_one_of_each_group) == [1, 2, 3, 4, 5, 8]
     assert kept(corpus_pipeline.drop_contaminated) == [1, 2, 3, 5, 6, 7, 8]
+
+
+def test_sequences_hold_the_cleaned_texts(spark, data_root):
+    cleaned, packed = corpus_pipeline.prepare(spark, os.path.join(data_root, "sf0.001"))
+    tokenizer, tokens, sequences = Tokenizer.from_file(default_tokenizer()), {}, {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        assert r.start == len(tokens.get(r.doc_id, [])) and r.length == len(r.ids)
+        tokens[r.doc_id] = tokens.get(r.doc_id, []) + r.ids
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    texts = {r.doc_id: r.text for r in cleaned.collect()}
+    assert texts and tokens == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
+    for places in sequences.values():
+        places.sort()
+        assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:])) and places[0][0] == 0 and sum(places[-1]) <= 2048
