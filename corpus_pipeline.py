@@ -52,8 +52,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return packing.pack(docs, default_tokenizer())
+    """Place every document's tokens in training sequences; a sequence is its pieces' ids in order of offset."""
+    return packing.pack(docs, default_tokenizer(), with_ids=True)
 
 
 STAGES = [
@@ -65,11 +65,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
+def prepare(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cleaned documents and their packed tokens, two tables in the shared work folder."""
     work = WorkTables(spark, "pipeline")
     docs = read(spark, data_dir, "documents")
-    for i, (_, stage) in enumerate(STAGES):
+    for i, (_, stage) in enumerate(STAGES[:-1]):
         docs = work.write(stage(spark, docs, data_dir), f"stage{i}")
         work.drop(f"stage{i - 1}")
-    return docs
+    _, pack_all = STAGES[-1]
+    return docs, work.write(pack_all(spark, docs, data_dir), "sequences")
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table."""
+    _, sequences = prepare(spark, data_dir)
+    return sequences
