@@ -70,3 +70,10 @@ def test_carry_joins_never_shuffle_the_large_side(spark, data_root):
         assert set(_exchange_sources(islands_plan)) <= {"aggregate"}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+
+def test_snapshots_meet_events_by_block(spark, data_root):
+    """Spark may broadcast the kept triggers, so they must not be multiplied by their events first."""
+    d = detection.Detection(spark, os.path.join(data_root, "sf0.001"))
+    assert "sequence(" not in _plan(anomalies.anomaly_snapshots(d.rate_table, d.kept))
