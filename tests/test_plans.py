@@ -5,8 +5,10 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ratewatch.operators import anomalies
+from ratewatch.operators import anomalies, rates
+from ratewatch.operators.ingest import ingest
 from ratewatch.plans import detection, reports
 
 
@@ -77,3 +79,14 @@ def test_snapshots_meet_events_by_block(spark, data_root):
     """Spark may broadcast the kept triggers, so they must not be multiplied by their events first."""
     d = detection.Detection(spark, os.path.join(data_root, "sf0.001"))
     assert "sequence(" not in _plan(anomalies.anomaly_snapshots(d.rate_table, d.kept))
+
+
+
+def test_a_long_session_is_cut_into_chunks(spark):
+    lines = spark.range(200_000).selectExpr(
+        "'a' AS site_id", "'s' AS session_id", "id AS seq", "timestamp_seconds(id) AS arrival_ts", "encode(concat(id, ' ', id, ' 1 1.0 0 1.0'), 'utf-8') AS line"
+    )
+    found = ingest(lines, None)
+    assert found.lines.select("chunk").distinct().count() > 2
+    assert found.events.agg(F.max("n")).first()[0] == 200_000
+    assert rates.with_context(found.events).select("part").distinct().count() > 2
