@@ -74,14 +74,12 @@ def test_carry_joins_never_shuffle_the_large_side(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-
 def test_snapshots_meet_events_by_block(spark, data_root):
     """Spark may broadcast the kept triggers, so they must not be multiplied by their events first."""
     d = detection.Detection(spark, os.path.join(data_root, "sf0.001"))
     assert "sequence(" not in _plan(anomalies.anomaly_snapshots(d.rate_table, d.kept))
 
 
-
 def test_a_long_session_is_cut_into_chunks(spark):
     lines = spark.range(200_000).selectExpr(
         "'a' AS site_id", "'s' AS session_id", "id AS seq", "timestamp_seconds(id) AS arrival_ts", "encode(concat(id, ' ', id, ' 1 1.0 0 1.0'), 'utf-8') AS line"
@@ -90,3 +88,11 @@ def test_a_long_session_is_cut_into_chunks(spark):
     assert found.lines.select("chunk").distinct().count() > 2
     assert found.events.agg(F.max("n")).first()[0] == 200_000
     assert rates.with_context(found.events).select("part").distinct().count() > 2
+
+
+def test_window_pairs_share_their_chunks(spark, data_root, monkeypatch):
+    made = []
+    with_context = rates.with_context
+    monkeypatch.setattr(rates, "with_context", lambda *args: made.append(1) or with_context(*args))
+    reports.multi_window_anomalies(spark, os.path.join(data_root, "sf0.001"))
+    assert len(made) == 1
