@@ -22,6 +22,7 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,24 +37,32 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 # Pieces of one length that are numbered together in one task.
 BUCKET_PIECES = 200_000
+# Tokens that a task holds before it sends their pieces on.
+BATCH_TOKENS = 1 << 18
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Every document's tokens with an end token, cut into pieces of at most ``capacity``."""
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
-    def pieces(batch: pa.RecordBatch) -> Iterator[dict]:
-        encoder, rows = word_tokenizer(tokenizer), []
-        texts = encoder.prepared(batch.column("text").to_pylist())
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-            ids = encoder.encode(text) + END_TOKEN.to_bytes(4, "little")
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at : at + 4 * capacity]
-                rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<i4") if with_ids else None))
-        columns = list(zip(*rows)) or [()] * 6
-        yield dict(zip(("doc_id", "piece", "start", "length", "ids_crc32", "ids"), columns))
-
-    return map_arrow(docs.select("doc_id", "text"), pieces, schema)
+    return map_arrow(docs.select("doc_id", "text"), partial(_pieces, tokenizer=tokenizer, capacity=capacity, with_ids=with_ids), schema)
+
+
+def _pieces(batch: pa.RecordBatch, tokenizer: str, capacity: int, with_ids: bool) -> Iterator[dict]:
+    names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids")
+    encoder, rows, held = word_tokenizer(tokenizer), [], 0
+    texts = encoder.prepared(batch.column("text").to_pylist())
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+        ids = encoder.encode(text) + END_TOKEN.to_bytes(4, "little")
+        for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+            part = ids[at : at + 4 * capacity]
+            rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), np.frombuffer(part, "<i4") if with_ids else None))
+            held += len(part) // 4
+            if held >= BATCH_TOKENS:
+                yield dict(zip(names, zip(*rows)))
+                rows, held = [], 0
+    if rows:
+        yield dict(zip(names, zip(*rows)))
 
 
 Pattern = tuple[tuple[int, int], ...]  # (length, pieces of that length) in one sequence

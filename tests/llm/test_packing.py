@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -67,3 +68,10 @@ def test_plan_holds_every_piece(seed):
         else:
             rooms[k] -= size
     assert len(used) <= len(rooms) + 1
+
+
+def test_ids_leave_a_task_in_small_batches():
+    docs = pa.record_batch({"doc_id": list(range(60)), "text": ["word " * 9000] * 60})
+    sent = list(packing._pieces(docs, default_tokenizer(), 2048, True))
+    sizes = [sum(columns["length"]) for columns in sent]
+    assert sum(sizes) == 60 * 9001 and max(sizes) < packing.BATCH_TOKENS + 2048
