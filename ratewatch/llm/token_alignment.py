@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.llm.tables import map_arrow, read
+from ratewatch.llm.tokens import byte_values
 from ratewatch.work import WorkTables
 
 # Words whose groups a process keeps, in each of two generations.
@@ -65,13 +66,6 @@ class Groups(NamedTuple):
     times: bytes
 
 
-def byte_values() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class Aligner:
     def __init__(self, byte_level: str, sentence_piece: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a process per core

@@ -1,43 +1,69 @@
 """Token ids of whole texts with a public word-level BPE tokenizer file.
 
 The tokenizer never joins text across white space, so a text's ids are those of
-its space-separated words in turn. It also lower-cases text and separates letters
-from punctuation, so "Word," has the ids of "word" and ",". Each process keeps the
-ids of words and of such parts; only new parts go through the tokenizer.
+its space-separated words in turn. It also separates letters from punctuation, so
+"word," has the ids of "word" and ",". Letters alone need only lower case and the
+BPE model itself; all other parts go through the whole tokenizer. Each process keeps
+the ids of the parts that it has seen.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
-# Words, and parts of words, whose ids a process keeps. A full cache goes on with its first
-# KEPT_WORDS: frequent words come early, and most later ones are never seen again.
-CACHED_WORDS = 200_000
-KEPT_WORDS = 60_000
-# Words that go through the tokenizer at once; its output takes about 1 KB a word.
-BATCH_WORDS = 10_000
+# Parts whose ids a process keeps. A full cache goes on with its first KEPT_PARTS:
+# frequent words come early, and most later ones are never seen again.
+CACHED_PARTS = 200_000
+KEPT_PARTS = 60_000
 # Longer texts are encoded in parts that end at a space.
 PART_CHARS = 1 << 20
 
+# Beyond these letters, or where one has several in lower case, normalization can join a
+# character to the next or change its class.
+LETTERS = "".join(c for c in map(chr, range(0x300)) if c.isalpha() and len(c.lower()) == 1)
+# The letters that a word begins with, if white space or punctuation follows, or else the rest of the word.
+WORD_PARTS = re.compile(rf"(?<![^ \n])[{LETTERS}]++(?![^ \n{re.escape(string.punctuation)}])|[^ \n]+")
+ONLY_LETTERS = re.compile(f"[{LETTERS}]+")
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def stem_and_end(word: str) -> tuple[str, str]:
-    """Two parts of a word that have its ids: letters in lower case, and the punctuation at its end."""
-    stem = word.rstrip(string.punctuation)
-    lower = stem.lower()
-    # Anything but letters can belong to an added token. Beyond these letters, or where one has
-    # several in lower case, normalization can join a character to the next or change its class.
-    if not stem.isalpha() or max(stem) >= "\u0300" or len(lower) != len(stem):
-        return word, ""
-    return lower, word[len(stem) :]
+def byte_values() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+class PartIds(dict):
+    """Little-endian 32-bit ids by part of a word; those of a new part are looked up when it is asked for."""
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_values().items()}
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= CACHED_PARTS:
+            kept = dict(islice(self.items(), KEPT_PARTS))
+            self.clear()
+            self.update(kept)
+        if ONLY_LETTERS.fullmatch(part):
+            lower = part.lower()
+            if not lower.isascii():
+                lower = lower.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.model.tokenize(lower)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        self[part] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
 
 class WordTokenizer:
@@ -45,54 +71,11 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-        self.known_parts: dict[str, bytes] = {"": b""}
-
-    def _add(self, words: set[str]) -> None:
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = dict(islice(self.known.items(), KEPT_WORDS))
-            new = words.difference(self.known)
-        split = {word: stem_and_end(word) for word in new}
-        self._add_parts({part for both in split.values() for part in both})
-        ids = self.known_parts
-        self.known.update((word, ids[stem] + ids[end]) for word, (stem, end) in split.items())
-
-    def _add_parts(self, parts: set[str]) -> None:
-        new = list(parts.difference(self.known_parts))
-        if len(self.known_parts) + len(new) > CACHED_WORDS:
-            self.known_parts = dict(islice(self.known_parts.items(), KEPT_WORDS))
-            new = list(parts.difference(self.known_parts))
-        for at in range(0, len(new), BATCH_WORDS):
-            some = new[at : at + BATCH_WORDS]
-            for part, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known_parts[part] = struct.pack(f"<{len(e.ids)}I", *e.ids)
-
-    def encode_word_list(self, words: list[str]) -> bytes:
-        """Little-endian 32-bit ids of the words, one after the other."""
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._add(set(words))
-            return b"".join(map(self.known.__getitem__, words))
+        self.known = PartIds(self.tokenizer)
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(self.encode_word_list(part.replace("\n", " ").split(" ")) for part in parts(text or ""))
-
-    def prepared(self, texts: list[str | None]) -> Iterator[str | None]:
-        """The texts again, with the words of several taken in at once: far cheaper than one by one."""
-        waiting: list[str | None] = []
-        words: set[str] = set()
-        for text in texts:
-            waiting.append(text)
-            if text and len(text) <= PART_CHARS:  # longer ones take in their words part by part
-                words.update(text.replace("\n", " ").split(" "))
-            if len(words) > CACHED_WORDS // 4:
-                self._add(words)
-                yield from waiting
-                waiting, words = [], set()
-        self._add(words)
-        yield from waiting
+        """Little-endian 32-bit ids of a text."""
+        return b"".join(b"".join(map(self.known.__getitem__, WORD_PARTS.findall(part))) for part in parts(text or ""))
 
 
 def parts(text: str) -> Iterator[str]:
