@@ -5,9 +5,8 @@ of each ends cut both token lists into groups that cover the same bytes. Tokens
 share a group are linked, and a pair of ids is as common as the number of documents
 that hold it linked.
 
-The byte-level tokenizer gives character offsets and the sentence-piece tokenizer
-gives spans. They cut words of one-byte characters. Other characters may be split
-over several tokens, so words that hold some are cut by the bytes of their tokens.
+Tokens end where the bytes of their vocabulary entries do, also inside a character that
+is split over several tokens. The bytes of many words are added up and compared at once.
 
 Neither tokenizer joins text across a space between words, so the groups of a text
 are those of its words in turn. Each process keeps the groups of the words that it has
@@ -25,11 +24,11 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from operator import add
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,17 +52,31 @@ PART_PAIRS = 1 << 21
 
 # A space between words: what follows is never joined with what stands before.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+# A word of plain letters with punctuation at its end.
+LETTERS_AND_END = re.compile(rf"([A-Za-z]+)([{re.escape(string.punctuation)}]*)")
 
 
-class Groups(NamedTuple):
-    """The aligned tokens of a word: numbers of tokens and groups, the groups as text, and the linked pairs."""
+# The aligned tokens of a word: numbers of tokens of both kinds and of groups, the groups as text, the linked
+# pairs and their numbers of links. Plain tuples, since the garbage collector looks at named ones again and again.
+Groups = tuple[int, int, int, str, bytes, bytes]
 
-    n_a: int
-    n_b: int
-    n: int
-    text: str
-    pairs: bytes
-    times: bytes
+
+class _Tokens:
+    """The tokens of several words, one after the other, and the bytes where they end."""
+
+    def __init__(self, lists: list[list[int]], known: dict[int, bytes] | list[bytes]) -> None:
+        self.counts = np.fromiter(map(len, lists), np.int64, len(lists))
+        self.ids = np.fromiter(chain.from_iterable(lists), np.int64, int(self.counts.sum()))
+        self.bytes = [known[i] for i in self.ids.tolist()]
+        self.ends = np.cumsum(np.fromiter(map(len, self.bytes), np.int64, len(self.bytes)))
+
+    def word_ends(self) -> np.ndarray:
+        return np.concatenate([[0], self.ends])[np.cumsum(self.counts)]
+
+    def spell(self, words: list[bytes]) -> bool:
+        """Whether each word's tokens give back its bytes."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        return np.array_equal(self.word_ends(), np.cumsum(sizes)) and b"".join(self.bytes) == b"".join(words)
 
 
 class Aligner:
@@ -76,6 +89,8 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=sentence_piece)
         values = byte_values()
+        self.model = self.a.model
+        self.space = next(letter for letter, byte in values.items() if byte == ord(" "))
         self.a_bytes = {i: bytes(values[c] for c in t) if all(c in values for c in t) else t.encode() for t, i in self.a.get_vocab().items()}
         self.b_size = self.b.get_piece_size()
         pieces = (self.b.id_to_piece(i) for i in range(self.b_size))
@@ -83,34 +98,35 @@ class Aligner:
         self.recent: dict[str, Groups | None] = {}
         self.older: dict[str, Groups | None] = {}
 
+    def first_ids(self, words: list[str]) -> list[list[int]]:
+        """The byte-level ids of each word with a space in front. Letters are never joined with the punctuation
+        after them, and need only the BPE model itself."""
+        parts = [LETTERS_AND_END.fullmatch(word) for word in words]
+        others = [" " + word for word, part in zip(words, parts) if not part]
+        other_ids = (encoding.ids for encoding in self.a.encode_batch_fast(others, add_special_tokens=False))
+        letters = {part[1] for part in parts if part}
+        letters = {word: [token.id for token in self.model.tokenize(self.space + word)] for word in letters}
+        ends = {part[2] for part in parts if part}
+        ends = {end: self.a.encode(end, add_special_tokens=False).ids for end in ends}
+        return [letters[part[1]] + ends[part[2]] if part else next(other_ids) for part in parts]
+
     def groups(self, words: list[str]) -> list[Groups | None]:
         """The groups of each word with a space in front, None if its tokens don't give back its bytes."""
-        spaced = [" " + word for word in words]
-        encodings = self.a.encode_batch(spaced, add_special_tokens=False)
-        protos = self.b.encode(words, return_type="proto", num_threads=1)
-        ids, ends, counts, sizes = ([], []), ([], []), ([], []), []
-        for word, encoding, proto in zip(spaced, encodings, protos):
-            raw, a, b = word.encode(), encoding.ids, [piece.id for piece in proto.pieces]
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-                a, b, a_ends, b_ends = [], [], [], []
-            elif len(raw) == len(word):  # the spans leave out the space in front
-                a_ends, b_ends = [end for _, end in encoding.offsets], [piece.end + 1 for piece in proto.pieces]
-            else:
-                a_ends, b_ends = accumulate(map(len, a_bytes)), accumulate(map(len, b_bytes))
-            sizes.append(len(raw))
-            for k, (tokens, token_ends) in enumerate(((a, a_ends), (b, b_ends))):
-                ids[k].extend(tokens)
-                ends[k].extend(token_ends)
-                counts[k].append(len(tokens))
-        return self._grouped([np.array(x, np.int64) for x in ids], [np.array(x, np.int64) for x in ends], np.array(counts), np.array(sizes))
-
-    def _grouped(self, ids: list[np.ndarray], ends: list[np.ndarray], counts: np.ndarray, sizes: np.ndarray) -> list[Groups | None]:
-        """Groups of the words whose tokens, with their ends in their word, stand one after the other."""
-        before = np.cumsum(sizes) - sizes
-        ends = [e + np.repeat(before, n) for e, n in zip(ends, counts)]
+        raw = [b" " + word.encode() for word in words]
+        ids = self.first_ids(words), self.b.encode(words, num_threads=1)
+        tokens = [_Tokens(lists, known) for lists, known in zip(ids, (self.a_bytes, self.b_bytes))]
+        if not all(t.spell(raw) for t in tokens):
+            pairs = zip(*ids, raw)
+            whole = [b"".join(map(self.a_bytes.__getitem__, a)) == r == b"".join(map(self.b_bytes.__getitem__, b)) for a, b, r in pairs]
+            ids = [[x if ok else [] for x, ok in zip(lists, whole)] for lists in ids]
+            tokens = [_Tokens(lists, known) for lists, known in zip(ids, (self.a_bytes, self.b_bytes))]
+        return self._grouped(*tokens)
+
+    def _grouped(self, first: _Tokens, second: _Tokens) -> list[Groups | None]:
+        """Groups of the words whose tokens stand one after the other."""
+        ids, ends, counts = [first.ids, second.ids], [first.ends, second.ends], np.array([first.counts, second.counts])
         cuts = np.intersect1d(*ends, assume_unique=True)
-        last = np.searchsorted(cuts, before + sizes, side="right")
+        last = np.searchsorted(cuts, first.word_ends(), side="right")
         # Both kinds of tokens in the order of the text: by group, the first kind in front.
         side = np.concatenate([2 * np.searchsorted(cuts, e) + k for k, e in enumerate(ends)])
         order = np.argsort(side, kind="stable")
@@ -137,7 +153,7 @@ class Aligner:
         found: list[Groups | None] = []
         token, pair, cut = 0, 0, 0
         for n_a, n_b, t, p, c in zip(*counts.tolist(), tokens.tolist(), pair_ends.tolist(), last.tolist()):
-            found.append(Groups(n_a, n_b, c - cut, "".join(texts[token:t]), pairs[pair:p], links[pair:p]) if n_a else None)
+            found.append((n_a, n_b, c - cut, "".join(texts[token:t]), pairs[pair:p], links[pair:p]) if n_a else None)
             token, pair, cut = t, p, c
         return found
 

@@ -67,3 +67,22 @@ def test_no_documents(spark):
     assert ta.with_pair_counts(ta.aligned(docs, *FILES), 32000).count() == 0
     blank = spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string")
     assert [r.n_links for r in ta.with_pair_counts(ta.aligned(blank, *FILES), 32000).collect()] == [0, 0]
+
+
+def test_plain_words_need_only_the_model():
+    tool, asked = ta.Aligner(*FILES), []
+    whole = tool.a
+
+    class Recorder:
+        def encode(self, text, **options):
+            asked.append(text)
+            return whole.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    tool.a = Recorder()
+    words = ["word", "word,", "Words", "it's", "(and)", "end.)", "Zürich"]
+    assert tool.first_ids(words) == [whole.encode(" " + word, add_special_tokens=False).ids for word in words]
+    assert sorted(asked) == ["", " (and)", " Zürich", " it's", ",", ".)"]
