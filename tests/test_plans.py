@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ratewatch.operators import anomalies, rates
+from ratewatch.operators import anomalies, rates, scan
 from ratewatch.operators.ingest import ingest
 from ratewatch.plans import detection, reports
 
@@ -96,3 +96,12 @@ def test_window_pairs_share_their_chunks(spark, data_root, monkeypatch):
     monkeypatch.setattr(rates, "with_context", lambda *args: made.append(1) or with_context(*args))
     reports.multi_window_anomalies(spark, os.path.join(data_root, "sf0.001"))
     assert len(made) == 1
+
+
+def test_tasks_do_not_grow_with_the_lines(spark, data_root, monkeypatch):
+    monkeypatch.setattr(scan, "BUCKET_ROWS", 100)
+    d = detection.Detection(spark, os.path.join(data_root, "sf0.001"), chunk_lines=50, chunk_events=50)
+    want = -(-d.lines.count() // 100)
+    assert want > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for table, keys in ((d.ingested.lines, ["site_id", "session_id", "chunk"]), (d.rate_table, ["site_id", "session_id", "run_id", "part"])):
+        assert f"SelectedBucketsCount: {want} out of {want}" in _plan(table.groupBy(*keys).count())
