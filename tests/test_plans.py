@@ -99,9 +99,12 @@ def test_window_pairs_share_their_chunks(spark, data_root, monkeypatch):
 
 
 def test_tasks_do_not_grow_with_the_lines(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    whole = detection.Detection(spark, folder, chunk_lines=50, chunk_events=50).rate_table
     monkeypatch.setattr(scan, "BUCKET_ROWS", 100)
-    d = detection.Detection(spark, os.path.join(data_root, "sf0.001"), chunk_lines=50, chunk_events=50)
+    d = detection.Detection(spark, folder, chunk_lines=50, chunk_events=50)
     want = -(-d.lines.count() // 100)
     assert want > int(spark.conf.get("spark.sql.shuffle.partitions"))
     for table, keys in ((d.ingested.lines, ["site_id", "session_id", "chunk"]), (d.rate_table, ["site_id", "session_id", "run_id", "part"])):
         assert f"SelectedBucketsCount: {want} out of {want}" in _plan(table.groupBy(*keys).count())
+    assert d.rate_table.exceptAll(whole).isEmpty() and whole.exceptAll(d.rate_table).isEmpty()
